@@ -10,52 +10,65 @@ A click payload is a JSON object such as ``{"emid":"E0000000123","clikCount":"3"
   decimals (``"5.0"`` or ``5.0``), empty text and overflow are invalid.
 
 Extra fields are ignored. The JSON is parsed once into a VARIANT, so the JSON type of each
-field is known exactly (a number is never mistaken for a string); all checks are built-in
-expressions and stay inside whole-stage code generation.
+field is known exactly (a number is never mistaken for a string). The decode runs as
+three stacked projections -- parse, extract, judge -- so that the parse and each
+extraction are computed once per row; a single nested ``CASE`` would re-evaluate the
+parse in every branch, since Spark does not share subexpressions across conditional
+branches. The result leaves through a one-row generator (``inline``): a later filter on
+``reason`` then stays after the decode instead of being pushed below it, where it would
+be rewritten into the full decode expression and parse every payload again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+DECODED = ("emid", "clik_count", "reason")
 
 
-def _field_type(parsed: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(parsed, path, "variant"))
-
-
-def decode_click(value: Column) -> Column:
-    """Struct ``(emid string, clik_count int, reason string)`` for a payload column.
+def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` with ``emid string, clik_count int, reason string`` appended.
 
     ``reason`` is null for a valid message; otherwise it names the first failed rule and
     ``emid``/``clik_count`` are null.
     """
-    parsed = F.try_parse_json(value)
-    emid_type = _field_type(parsed, "$.emid")
-    count_type = _field_type(parsed, "$.clikCount")
-    count_text = F.when(
-        count_type.isin("STRING", *INTEGER_VARIANT_TYPES),
-        F.variant_get(parsed, "$.clikCount", "string"),
+    keep = [F.col(c) for c in df.columns]
+    parsed = df.select(*keep, F.try_parse_json(F.col(value)).alias("_pj"))
+    pj = F.col("_pj")
+    fields = parsed.select(
+        *keep,
+        F.col(value).isNull().alias("_null"),
+        pj.isNull().alias("_bad"),
+        F.col(value).rlike(r"^[ \t\n\r]*\{").alias("_obj"),
+        F.schema_of_variant(F.variant_get(pj, "$.emid", "variant")).alias("_et"),
+        F.schema_of_variant(F.variant_get(pj, "$.clikCount", "variant")).alias("_ct"),
+        F.variant_get(pj, "$.emid", "string").alias("_emid"),
+        F.variant_get(pj, "$.clikCount", "string").alias("_ctext"),
     )
-    count = F.when(count_text.rlike(SIGNED_DIGITS), count_text.try_cast("int"))
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
+    et, ct = F.col("_et"), F.col("_ct")
+    text = F.when(ct.isin("STRING", *INTEGER_VARIANT_TYPES), F.col("_ctext"))
+    digits = text.rlike(SIGNED_DIGITS)
+    count = F.when(digits, text.try_cast("int"))
+    checked = fields.select(*keep, "_emid", text.alias("_text"), digits.alias("_digits"), count.alias("_count"), "_null", "_bad", "_obj", "_et", "_ct")
     reason = (
-        F.when(value.isNull(), F.lit("null value"))
-        .when(parsed.isNull(), F.lit("not valid JSON"))
-        .when(~is_object, F.lit("not a JSON object"))
-        .when(emid_type.isNull() | (emid_type == "VOID"), F.lit("emid missing or null"))
-        .when(emid_type != "STRING", F.lit("emid not a string"))
-        .when(count_type.isNull() | (count_type == "VOID"), F.lit("clikCount missing or null"))
-        .when(count_text.isNull(), F.lit("clikCount not a string or integer"))
-        .when(~count_text.rlike(SIGNED_DIGITS), F.lit("clikCount not sign and digits"))
-        .when(count.isNull(), F.lit("clikCount outside 32-bit range"))
+        F.when(F.col("_null"), F.lit("null value"))
+        .when(F.col("_bad"), F.lit("not valid JSON"))
+        .when(~F.col("_obj"), F.lit("not a JSON object"))
+        .when(F.col("_et").isNull() | (F.col("_et") == "VOID"), F.lit("emid missing or null"))
+        .when(F.col("_et") != "STRING", F.lit("emid not a string"))
+        .when(F.col("_ct").isNull() | (F.col("_ct") == "VOID"), F.lit("clikCount missing or null"))
+        .when(F.col("_text").isNull(), F.lit("clikCount not a string or integer"))
+        .when(~F.col("_digits"), F.lit("clikCount not sign and digits"))
+        .when(F.col("_count").isNull(), F.lit("clikCount outside 32-bit range"))
     )
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, F.variant_get(parsed, "$.emid", "string")).alias("emid"),
-        F.when(valid, count).alias("clik_count"),
-        reason.alias("reason"),
+    judged = checked.select(*keep, "_emid", "_count", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    result = F.struct(
+        F.when(valid, F.col("_emid")).alias("emid"),
+        F.when(valid, F.col("_count")).alias("clik_count"),
+        F.col("reason").alias("reason"),
     )
+    return judged.select(*keep, F.inline(F.array(result)))

@@ -15,36 +15,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlane.functions.clicks import decode_click
+from feedlane.functions.clicks import decode_payloads
 
 POSITION = ["topic", "partition", "offset"]
 
 
 def decode_messages(messages: DataFrame, *extra: str) -> DataFrame:
     """Every message with its decode result: position, ``extra`` columns, emid, clik_count, reason."""
-    return messages.select(*POSITION, *extra, decode_click(F.col("value")).alias("_d")).select(
-        *POSITION, *extra, "_d.emid", "_d.clik_count", "_d.reason"
-    )
+    columns = list(dict.fromkeys([*POSITION, *extra, "value"]))
+    decoded = decode_payloads(messages.select(*columns))
+    return decoded.select(*POSITION, *extra, "emid", "clik_count", "reason")
 
 
 def valid_clicks(messages: DataFrame, *extra: str) -> DataFrame:
-    """Valid messages, one row per log position: position, ``extra`` columns, emid, clik_count."""
-    return (
-        decode_messages(messages, *extra)
-        .where(F.col("reason").isNull())
-        .drop("reason")
-        .dropDuplicates(POSITION)
-    )
+    """Valid messages, one row per log position: position, ``extra`` columns, emid, clik_count.
+
+    A redelivered message is an exact copy, so its decoded row is identical to the
+    original's and a hash ``distinct`` over the narrow decoded columns drops it.
+    """
+    return decode_messages(messages, *extra).where(F.col("reason").isNull()).drop("reason").distinct()
 
 
 def click_rejects(messages: DataFrame) -> DataFrame:
     """Messages that fail decoding, one row per log position, with the stored value and a reason."""
-    return (
-        decode_messages(messages, "value")
-        .where(F.col("reason").isNotNull())
-        .select(*POSITION, "value", "reason")
-        .dropDuplicates(POSITION)
-    )
+    decoded = decode_messages(messages, "value").where(F.col("reason").isNotNull())
+    return decoded.select(*POSITION, "value", "reason").distinct()
 
 
 def sum_clicks(clicks: DataFrame, amount: str = "clik_count") -> DataFrame:

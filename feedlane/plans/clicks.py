@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlane.operators import clicks as ops
 from feedlane.session import work_dir
-from feedlane.sources.tables import read_table, table_path
+from feedlane.sources.tables import read_table, spread, table_path
 from feedlane.streaming.click_totals import ClickStreamPaths, run_to_end
 from feedlane.streaming.kv_store import read_store
 
@@ -98,7 +98,7 @@ FROM ({CLICK_TOTALS_SQL})
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "click_messages")
+    return spread(read_table(spark, data_dir, "click_messages"))
 
 
 def click_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def _run_stream(spark: SparkSession, data_dir: str, seeded: bool = False) -> str
         ledger=f"{work}/ledger",
         seed=table_path(data_dir, "click_seed") if seeded else None,
     )
-    run_to_end(spark, paths)
+    run_to_end(spark, paths, spread_to=spark.sparkContext.defaultParallelism)
     return paths.store
 
 

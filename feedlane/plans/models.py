@@ -9,7 +9,7 @@ from feedlane.operators import models as mops
 from feedlane.operators.features import split_label
 from feedlane.session import work_dir
 from feedlane.sources.libsvm import dense_features, labelled_points, rejected_lines
-from feedlane.sources.tables import read_table
+from feedlane.sources.tables import read_table, spread
 
 TWO_CLASS, TWO_CLASS_FEATURES = "two_class.svm", 12
 FIVE_CLASS, FIVE_CLASS_FEATURES = "five_class.svm", 6
@@ -20,7 +20,7 @@ LIBSVM_REJECTS_COLUMNS = ["point_id", "file_name", "line", "reason"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "svm_points")
+    return spread(read_table(spark, data_dir, "svm_points"))
 
 
 def libsvm_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlane.operators import features as ops
-from feedlane.sources.tables import read_table
+from feedlane.sources.tables import read_table, spread
 
 NUM_BUCKETS = 20
 
@@ -23,7 +23,7 @@ FROM crawl_coupons
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.tokenized(read_table(spark, data_dir, "crawl_coupons"), "_id", "description")
+    return ops.tokenized(spread(read_table(spark, data_dir, "crawl_coupons")), "_id", "description")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

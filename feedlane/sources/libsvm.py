@@ -19,40 +19,72 @@ DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 FEATURE = r"^([0-9]+):(" + DECIMAL + r")$"
 
 
-def _parse(line: Column) -> Column:
-    text = F.regexp_replace(line, r"^[ \t]+|[ \t]+$", "")
-    skipped = line.rlike(r"^\s*$") | F.ltrim(F.regexp_replace(line, r"^\s+", "")).startswith("#")
-    tokens = F.split(text, r"[ \t]+")
-    label = F.get(tokens, 0)
-    feats = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    well_formed = F.forall(feats, lambda t: t.rlike(r"^[^:]+:[^:]+$"))
-    index_ok = F.forall(feats, lambda t: F.regexp_extract(t, r"^([^:]+):", 1).rlike(r"^[0-9]+$"))
-    indices = F.transform(feats, lambda t: F.regexp_extract(t, r"^([^:]+):", 1).try_cast("int"))
-    index_pos = F.forall(indices, lambda i: i.isNotNull() & (i >= 1))
-    value_ok = F.forall(feats, lambda t: F.regexp_extract(t, r":(.*)$", 1).rlike("^" + DECIMAL + "$"))
+def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Every input row with ``_p`` = struct(skipped, reason, label, indices, values).
+
+    The parse runs as stacked projections (tokens, then per-rule checks, then the
+    verdict) so that shared pieces are computed once per line, and leaves through a
+    one-row generator so that later filters on the verdict are not pushed below it
+    and re-evaluated as one large expression.
+    """
+    keep = [F.col(c) for c in lines.columns]
+    raw = F.col(line)
+    tokens = lines.select(
+        *keep,
+        (raw.rlike(r"^\s*$") | F.regexp_replace(raw, r"^\s+", "").startswith("#")).alias("_skipped"),
+        F.split(F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+").alias("_tokens"),
+    )
+    tok = F.col("_tokens")
+    parts = tokens.select(
+        *keep,
+        "_skipped",
+        F.get(tok, 0).alias("_label"),
+        F.transform(
+            F.slice(tok, 2, F.greatest(F.size(tok) - 1, F.lit(0))),
+            lambda t: F.struct(
+                F.regexp_extract(t, r"^([^:]*):", 1).alias("i"),
+                F.regexp_extract(t, r":(.*)$", 1).alias("v"),
+                t.rlike(r"^[^:]+:[^:]+$").alias("ok"),
+            ),
+        ).alias("_feats"),
+    )
+    feats = F.col("_feats")
+    checks = parts.select(
+        *keep,
+        "_skipped",
+        F.col("_label").rlike("^" + DECIMAL + "$").alias("_label_ok"),
+        F.col("_label").try_cast("double").alias("_label_value"),
+        F.forall(feats, lambda f: f["ok"]).alias("_well_formed"),
+        F.forall(feats, lambda f: f["i"].rlike(r"^[0-9]+$")).alias("_index_digits"),
+        F.forall(feats, lambda f: f["v"].rlike("^" + DECIMAL + "$")).alias("_value_ok"),
+        F.transform(feats, lambda f: f["i"].try_cast("int")).alias("_indices"),
+        F.transform(feats, lambda f: f["v"].try_cast("double")).alias("_values"),
+    )
+    idx = F.col("_indices")
     rising = F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size(indices) - 1, F.lit(1))),
-        lambda i: (F.size(indices) < 2) | (F.get(indices, i) > F.get(indices, i - 1)),
+        F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
+        lambda i: (F.size(idx) < 2) | (F.get(idx, i) > F.get(idx, i - 1)),
+    )
+    index_ok = F.col("_index_digits") & F.forall(idx, lambda i: i.isNotNull() & (i >= 1))
+    verdict = checks.select(
+        *keep, "_skipped", "_label_ok", "_label_value", "_well_formed", "_value_ok", "_indices", "_values",
+        index_ok.alias("_index_ok"), rising.alias("_rising"),
     )
     reason = (
-        F.when(~label.rlike("^" + DECIMAL + "$"), F.lit("label is not a decimal number"))
-        .when(~well_formed, F.lit("token is not index:value"))
-        .when(~(index_ok & index_pos), F.lit("index is not an integer of at least 1"))
-        .when(~value_ok, F.lit("value is not a decimal number"))
-        .when(~rising, F.lit("indices do not rise strictly"))
+        F.when(~F.col("_label_ok"), F.lit("label is not a decimal number"))
+        .when(~F.col("_well_formed"), F.lit("token is not index:value"))
+        .when(~F.col("_index_ok"), F.lit("index is not an integer of at least 1"))
+        .when(~F.col("_value_ok"), F.lit("value is not a decimal number"))
+        .when(~F.col("_rising"), F.lit("indices do not rise strictly"))
     )
-    return F.struct(
-        skipped.alias("skipped"),
+    result = F.struct(
+        F.col("_skipped").alias("skipped"),
         reason.alias("reason"),
-        label.try_cast("double").alias("label"),
-        indices.alias("indices"),
-        F.transform(feats, lambda t: F.regexp_extract(t, r":(.*)$", 1).try_cast("double")).alias("values"),
+        F.col("_label_value").alias("label"),
+        F.col("_indices").alias("indices"),
+        F.col("_values").alias("values"),
     )
-
-
-def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Every input row with ``_p`` = struct(skipped, reason, label, indices, values)."""
-    return lines.select("*", _parse(F.col(line)).alias("_p"))
+    return verdict.select(*keep, F.inline(F.array(F.struct(result.alias("_p")))))
 
 
 def labelled_points(lines: DataFrame, keep: tuple[str, ...] = ("point_id", "file_name")) -> DataFrame:

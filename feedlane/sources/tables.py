@@ -83,3 +83,18 @@ def stream_table(
         # "x.parquet" -> "x.parque[t]": the same single file, seen as a pattern.
         clean = clean[:-1] + "[" + clean[-1] + "]"
     return reader.parquet(clean)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over at least ``min_partitions`` tasks (default: all cores).
+
+    A small table stored as one Parquet row group is read by a single task, which then
+    does all the per-row parsing alone. When the scan has fewer partitions than the
+    cluster has cores, rows are redistributed round-robin before CPU-heavy work; a large
+    input already has many splits and is returned unchanged, so this never adds a
+    shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlane.functions.clicks import decode_click
+from feedlane.functions.clicks import decode_payloads
 from feedlane.operators.clicks import POSITION
 from feedlane.operators.offsets import batch_ledger
 from feedlane.sources.tables import stream_table
@@ -59,11 +59,14 @@ def parse_seed(seed: DataFrame) -> DataFrame:
     return seed.select("emid", F.coalesce(amount, F.lit(0).cast("bigint")).alias("amount"))
 
 
-def _decoded_stream(spark: SparkSession, paths: ClickStreamPaths, max_files_per_trigger: int | None) -> DataFrame:
-    messages = stream_table(spark, paths.source, "click_messages", max_files_per_trigger)
-    return messages.select(*POSITION, "value", decode_click(F.col("value")).alias("_d")).select(
-        *POSITION, "value", "_d.emid", "_d.clik_count", "_d.reason"
-    )
+def _decoded_stream(
+    spark: SparkSession, paths: ClickStreamPaths, max_files_per_trigger: int | None, spread_to: int | None
+) -> DataFrame:
+    messages = stream_table(spark, paths.source, "click_messages", max_files_per_trigger).select(*POSITION, "value")
+    if spread_to:
+        # Few, large files give few input partitions; spread rows before parsing them.
+        messages = messages.repartition(spread_to)
+    return decode_payloads(messages)
 
 
 def _use_state_store(spark: SparkSession, state_store: str | None) -> None:
@@ -78,10 +81,15 @@ def start_totals(
     max_files_per_trigger: int | None = None,
     state_store: str | None = "rocksdb",
     query_name: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
-    """Start the totals query. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    """Start the totals query. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+    ``spread_to`` redistributes each micro-batch over that many tasks before decoding;
+    use it when the source delivers a few large files.
+    """
     _use_state_store(spark, state_store)
-    decoded = _decoded_stream(spark, paths, max_files_per_trigger)
+    decoded = _decoded_stream(spark, paths, max_files_per_trigger, spread_to)
     clicks = (
         decoded.where(F.col("reason").isNull())
         .select(*POSITION, "emid", "clik_count")
@@ -113,12 +121,13 @@ def start_audit(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     state_store: str | None = "rocksdb",
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Start the audit query: per batch, save the offset ledger, then the rejected messages."""
     if not (paths.rejects and paths.ledger):
         raise ValueError("the audit query needs both a rejects and a ledger path")
     _use_state_store(spark, state_store)
-    distinct = _decoded_stream(spark, paths, max_files_per_trigger).dropDuplicates(POSITION)
+    distinct = _decoded_stream(spark, paths, max_files_per_trigger, spread_to).dropDuplicates(POSITION)
     rejects_path, ledger_path = paths.rejects.rstrip("/"), paths.ledger.rstrip("/")
 
     def audit(batch: DataFrame, batch_id: int) -> None:
@@ -146,12 +155,35 @@ def run_to_end(
     max_files_per_trigger: int | None = None,
     audit: bool = True,
     state_store: str | None = "rocksdb",
+    spread_to: int | None = None,
 ) -> None:
     """Process everything available now, in as many micro-batches as the limits give, then stop."""
-    queries = [start_totals(spark, paths, None, max_files_per_trigger, state_store)]
+    queries = [start_totals(spark, paths, None, max_files_per_trigger, state_store, spread_to=spread_to)]
     if audit:
-        queries.append(start_audit(spark, paths, None, max_files_per_trigger, state_store))
+        queries.append(start_audit(spark, paths, None, max_files_per_trigger, state_store, spread_to=spread_to))
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+
+
+def stop_after_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 600.0) -> int:
+    """Wait until ``query`` has completed ``batches`` micro-batches that read data, then stop it.
+
+    The stop may interrupt a batch in progress; that batch is not committed and is
+    replayed, from the same checkpoint, by the next run. Returns the number of completed
+    batches seen.
+    """
+    import time
+
+    deadline = time.monotonic() + timeout_s
+    done = 0
+    while time.monotonic() < deadline:
+        done = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+        if done >= batches or not query.isActive:
+            break
+        time.sleep(0.2)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return done
