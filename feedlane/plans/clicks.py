@@ -113,7 +113,7 @@ def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _run_stream(spark: SparkSession, data_dir: str, seeded: bool = False) -> str:
+def _run_stream_paths(spark: SparkSession, data_dir: str, seeded: bool = False) -> ClickStreamPaths:
     work = work_dir(spark, "click-stream")
     paths = ClickStreamPaths(
         source=table_path(data_dir, "click_messages"),
@@ -124,7 +124,25 @@ def _run_stream(spark: SparkSession, data_dir: str, seeded: bool = False) -> str
         seed=table_path(data_dir, "click_seed") if seeded else None,
     )
     run_to_end(spark, paths, spread_to=spark.sparkContext.defaultParallelism)
-    return paths.store
+    return paths
+
+
+def _run_stream(spark: SparkSession, data_dir: str, seeded: bool = False) -> str:
+    return _run_stream_paths(spark, data_dir, seeded).store
+
+
+def click_stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ledger saved by the audit stream before each micro-batch is processed.
+
+    One row per micro-batch and topic partition: where that batch's reading began
+    (``from_offset``), ended (``until_offset``, exclusive) and how many distinct messages
+    it held. Redelivered messages seen in an earlier batch are not counted again.
+    """
+    paths = _run_stream_paths(spark, data_dir)
+    ledger = spark.read.schema(
+        "topic string, partition int, from_offset bigint, until_offset bigint, message_count bigint, batch_id bigint"
+    ).option("basePath", paths.ledger).parquet(paths.ledger)
+    return ledger.select("batch_id", "topic", "partition", "from_offset", "until_offset", "message_count")
 
 
 def kv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,15 @@ def test_seed_totals_above_32_bits(spark):
     paths = ClickStreamPaths(source=f"{work}/log", store=f"{work}/store", checkpoint=f"{work}/ck", seed=f"{work}/seed")
     run_to_end(spark, paths, audit=False)
     assert _store_totals(spark, paths.store) == {"E1": 3000000000 + 2147483647, "E2": 4, "E3": -7}
+
+
+def test_stream_ledger_counts_each_position_once(spark):
+    from feedlane.plans.clicks import click_stream_ledger
+
+    path = data_dir("odd")
+    ledger = click_stream_ledger(spark, path)
+    log = spark.read.parquet(os.path.join(path, "click_messages.parquet"))
+    assert ledger.agg(F.sum("message_count")).first()[0] == log.select("topic", "partition", "offset").distinct().count()
+    per_partition = ledger.groupBy("topic", "partition").agg(F.min("from_offset").alias("lo"), F.max("until_offset").alias("hi"))
+    bounds = log.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi"))
+    assert per_partition.exceptAll(bounds).count() == 0 and bounds.exceptAll(per_partition).count() == 0
