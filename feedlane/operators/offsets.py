@@ -18,8 +18,14 @@ TOPIC_PARTITION = ["topic", "partition"]
 
 
 def distinct_positions(messages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per log position (redelivered copies dropped), with ``columns`` kept."""
-    return messages.select(*POSITION, *columns).dropDuplicates(POSITION)
+    """One row per log position (redelivered copies dropped), with ``columns`` kept.
+
+    A redelivered message is an exact copy, so a batch uses a hash ``distinct`` over the
+    selected columns. A stream keys its de-duplication state on the position alone,
+    which keeps the state small.
+    """
+    selected = messages.select(*POSITION, *columns)
+    return selected.dropDuplicates(POSITION) if messages.isStreaming else selected.distinct()
 
 
 def batch_ledger(batch: DataFrame) -> DataFrame:

@@ -125,8 +125,8 @@ def cell_rows_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_doc_cells(docs: DataFrame) -> DataFrame:
-    """Cells of shop-document rows with a usable id, each seq once."""
-    usable = docs.where(~missing_id(F.col("shop_id"))).dropDuplicates(["seq"])
+    """Cells of shop-document rows with a usable id, each seq once (repeated seqs are exact copies)."""
+    usable = docs.where(~missing_id(F.col("shop_id"))).distinct()
     return ops.rows_to_cells(usable, "shop_id", "seq", SHOP_DOC_CELLS)
 
 

@@ -64,17 +64,17 @@ def upsert_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates without a usable shop id, one per seq, quarantined to their own table."""
     _, rejected = split_updates(_docs(spark, data_dir), "shop_id")
     path = work_dir(spark, "upsert-rejects")
-    rejected.select("seq", "shop_id").dropDuplicates(["seq"]).write.mode("overwrite").parquet(path)
+    rejected.select("seq", "shop_id").distinct().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def json_to_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop attribute JSON parsed to ``tags, rank, open``, one row per seq."""
-    docs = _docs(spark, data_dir).select("seq", "extra_json").dropDuplicates(["seq"])
+    docs = _docs(spark, data_dir).select("seq", "extra_json").distinct()
     return docs.select("seq", shop_attributes(F.col("extra_json")).alias("a")).select("seq", "a.*")
 
 
 def map_to_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop attributes read through an untyped text map: ``rank, open``, one row per seq."""
-    docs = _docs(spark, data_dir).select("seq", "extra_json").dropDuplicates(["seq"])
+    docs = _docs(spark, data_dir).select("seq", "extra_json").distinct()
     return docs.select("seq", shop_attributes_from_map(F.col("extra_json")).alias("a")).select("seq", "a.*")

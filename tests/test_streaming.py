@@ -80,3 +80,12 @@ def test_stream_ledger_counts_each_position_once(spark):
     per_partition = ledger.groupBy("topic", "partition").agg(F.min("from_offset").alias("lo"), F.max("until_offset").alias("hi"))
     bounds = log.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi"))
     assert per_partition.exceptAll(bounds).count() == 0 and bounds.exceptAll(per_partition).count() == 0
+
+
+def test_subscription_is_the_same_as_a_stream(spark):
+    from feedlane.plans.offsets import topic_subscribe, topic_subscribe_stream
+
+    path = data_dir("odd")
+    batch = sorted(map(tuple, topic_subscribe(spark, path).collect()), key=str)
+    stream = sorted(map(tuple, topic_subscribe_stream(spark, path).collect()), key=str)
+    assert batch == stream
