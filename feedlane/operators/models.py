@@ -69,7 +69,7 @@ def train_boosted(train: DataFrame, rounds: int = 4, max_depth: int = 3, step: f
     return _fit(GBTClassifier(maxIter=rounds, maxDepth=max_depth, stepSize=step, lossType="logistic", seed=seed), train)
 
 
-def train_logistic(train: DataFrame, max_iter: int = 500, tol: float = 1e-12):
+def train_logistic(train: DataFrame, max_iter: int = 500, tol: float = 1e-10):
     """Unpenalised maximum-likelihood binary logistic regression with an intercept."""
     return _fit(LogisticRegression(regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, tol=tol, fitIntercept=True), train)
 

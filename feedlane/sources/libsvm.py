@@ -1,8 +1,8 @@
 """Sparse-feature text lines (``label index:value ...``) parsed into labelled points.
 
 A line is *skipped* when it is empty or white space only, or when its first non-blank
-character is ``#``. Any other line splits at runs of spaces or tabs (edge white space
-ignored). The first token is the label, a decimal number (``1``, ``1.0``, ``-1``, ``+1``);
+character is ``#``. Any other line splits at runs of spaces or tabs (white space at
+either edge, such as a carriage return, is ignored). The first token is the label, a decimal number (``1``, ``1.0``, ``-1``, ``+1``);
 every later token is ``index:value`` with an integer index of at least 1 and a decimal
 value, and indices must rise strictly. A line breaking a rule is *rejected* with the
 first rule it breaks; a bad line never fails the load. Parsing is done with built-in
@@ -32,7 +32,7 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     tokens = lines.select(
         *keep,
         (raw.rlike(r"^\s*$") | F.regexp_replace(raw, r"^\s+", "").startswith("#")).alias("_skipped"),
-        F.split(F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+").alias("_tokens"),
+        F.split(F.regexp_replace(raw, r"^\s+|\s+$", ""), r"[ \t]+").alias("_tokens"),
     )
     tok = F.col("_tokens")
     parts = tokens.select(

@@ -115,7 +115,7 @@ DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 def parse_line(line):
     if not line.strip() or line.strip().startswith("#"):
         return "skip", None
-    tokens = re.split(r"[ \t]+", line.strip(" \t"))
+    tokens = re.split(r"[ \t]+", line.strip())
     if not re.fullmatch(DECIMAL, tokens[0]):
         return "bad", None
     indices, values = [], []

@@ -26,6 +26,7 @@ LINES = [
     (11, "", "skip"),
     (12, "   \t ", "skip"),
     (13, "  # comment", "skip"),
+    (14, "0 1:2.5\r", "ok"),
 ]
 
 
