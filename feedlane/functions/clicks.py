@@ -11,7 +11,7 @@ A click payload is a JSON object such as ``{"emid":"E0000000123","clikCount":"3"
 
 Extra fields are ignored. The JSON is parsed once into a VARIANT, so the JSON type of each
 field is known exactly (a number is never mistaken for a string). The decode runs as
-three stacked projections -- parse, extract, judge -- so that the parse and each
+three stacked projections -- parse, extract, classify -- so that the parse and each
 extraction are computed once per row; a single nested ``CASE`` would re-evaluate the
 parse in every branch, since Spark does not share subexpressions across conditional
 branches. The result leaves through a one-row generator (``inline``): a later filter on
@@ -64,11 +64,11 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
         .when(~F.col("_digits"), F.lit("clikCount not sign and digits"))
         .when(F.col("_count").isNull(), F.lit("clikCount outside 32-bit range"))
     )
-    judged = checked.select(*keep, "_emid", "_count", reason.alias("reason"))
+    classified = checked.select(*keep, "_emid", "_count", reason.alias("reason"))
     valid = F.col("reason").isNull()
     result = F.struct(
         F.when(valid, F.col("_emid")).alias("emid"),
         F.when(valid, F.col("_count")).alias("clik_count"),
         F.col("reason").alias("reason"),
     )
-    return judged.select(*keep, F.inline(F.array(result)))
+    return classified.select(*keep, F.inline(F.array(result)))
