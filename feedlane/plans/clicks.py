@@ -162,6 +162,15 @@ def click_totals_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.select(F.col("key").alias("emid"), F.col("value").cast("bigint").alias("total"))
 
 
+def click_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine table written by the audit stream: each undecodable log position once, with a reason."""
+    paths = _run_stream_paths(spark, data_dir)
+    rejects = spark.read.schema(
+        "topic string, partition int, offset bigint, value string, reason string, batch_id bigint"
+    ).option("basePath", paths.rejects).parquet(paths.rejects)
+    return rejects.select("topic", "partition", "offset", "value", "reason")
+
+
 def hot_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten members with the highest all-time totals."""
     return ops.top_members(ops.click_totals(_messages(spark, data_dir)), 10)

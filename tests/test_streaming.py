@@ -89,3 +89,12 @@ def test_subscription_is_the_same_as_a_stream(spark):
     batch = sorted(map(tuple, topic_subscribe(spark, path).collect()), key=str)
     stream = sorted(map(tuple, topic_subscribe_stream(spark, path).collect()), key=str)
     assert batch == stream
+
+
+def test_stream_quarantine_equals_batch_rejects(spark):
+    from feedlane.plans.clicks import click_rejects, click_stream_rejects
+
+    path = data_dir("odd")
+    stream = sorted((r["topic"], r["partition"], r["offset"], r["value"]) for r in click_stream_rejects(spark, path).collect())
+    batch = sorted((r["topic"], r["partition"], r["offset"], r["value"]) for r in click_rejects(spark, path).collect())
+    assert stream == batch
