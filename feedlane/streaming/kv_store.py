@@ -4,14 +4,22 @@ Each micro-batch writes the keys it changed, with their new values, to
 ``<store>/batch_id=<n>``, replacing that folder if it exists. A replayed batch therefore
 rewrites the same folder with the same rows and leaves the store unchanged. The store's
 contents are, per key, the value from the highest batch id (last write wins).
+
+Reading aggregates every batch folder, which grows with the life of the stream.
+:func:`compact` folds all batches up to a given id into a snapshot under
+``<store>/_snapshots/upto=<n>`` (folders starting with ``_`` are invisible to the batch
+listing); later reads take the newest snapshot plus only the batch folders after it,
+selected by partition pruning. Compaction never deletes batch folders.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STORE_SCHEMA = "key string, value string, batch_id bigint"
+SNAPSHOTS = "_snapshots"
 
 
 def write_batch(updates: DataFrame, store_path: str, batch_id: int) -> None:
@@ -21,7 +29,45 @@ def write_batch(updates: DataFrame, store_path: str, batch_id: int) -> None:
     )
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """Current store contents: one ``(key, value)`` per key, from its latest batch."""
+def _latest_snapshot(spark: SparkSession, store_path: str) -> int | None:
+    """Highest ``upto`` among committed snapshots, or None when there is none.
+
+    A snapshot's files only appear when its write job commits, so a listed snapshot is
+    complete.
+    """
+    try:
+        snapshots = spark.read.schema(f"{STORE_SCHEMA}, upto bigint").parquet(f"{store_path.rstrip('/')}/{SNAPSHOTS}")
+        return snapshots.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def _entries(spark: SparkSession, store_path: str) -> DataFrame:
+    store_path = store_path.rstrip("/")
     batches = spark.read.schema(STORE_SCHEMA).option("basePath", store_path).parquet(store_path)
-    return batches.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    upto = _latest_snapshot(spark, store_path)
+    if upto is None:
+        return batches
+    snapshot = spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/{SNAPSHOTS}/upto={upto}")
+    return snapshot.unionByName(batches.where(F.col("batch_id") > F.lit(upto)))
+
+
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """Current store contents: one ``(key, value)`` per key, from its latest write."""
+    return _entries(spark, store_path).groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+
+
+def compact(spark: SparkSession, store_path: str, upto_batch: int) -> str:
+    """Fold every write up to ``upto_batch`` into a snapshot; returns the snapshot path.
+
+    The snapshot keeps each key's latest value with the batch id it came from, so reads
+    that combine it with later batches still resolve last-write-wins correctly.
+    """
+    store_path = store_path.rstrip("/")
+    entries = _entries(spark, store_path).where(F.col("batch_id") <= F.lit(int(upto_batch)))
+    latest = entries.groupBy("key").agg(
+        F.max_by("value", "batch_id").alias("value"), F.max("batch_id").alias("batch_id")
+    )
+    target = f"{store_path}/{SNAPSHOTS}/upto={int(upto_batch)}"
+    latest.write.mode("overwrite").parquet(target)
+    return target

@@ -98,3 +98,21 @@ def test_stream_quarantine_equals_batch_rejects(spark):
     stream = sorted((r["topic"], r["partition"], r["offset"], r["value"]) for r in click_stream_rejects(spark, path).collect())
     batch = sorted((r["topic"], r["partition"], r["offset"], r["value"]) for r in click_rejects(spark, path).collect())
     assert stream == batch
+
+
+def test_compacted_store_reads_the_same(spark):
+    from feedlane.streaming.kv_store import compact
+
+    work = work_dir(spark, "test-compact")
+    store = f"{work}/store"
+    schema = "key string, value string"
+    write_batch(spark.createDataFrame([("a", "1"), ("b", "2")], schema), store, 0)
+    write_batch(spark.createDataFrame([("a", "3")], schema), store, 1)
+    before = _store_totals(spark, store)
+    compact(spark, store, 1)
+    assert _store_totals(spark, store) == before == {"a": 3, "b": 2}
+    write_batch(spark.createDataFrame([("b", "7"), ("c", "1")], schema), store, 2)
+    assert _store_totals(spark, store) == {"a": 3, "b": 7, "c": 1}
+    compact(spark, store, 2)
+    write_batch(spark.createDataFrame([("b", "7"), ("c", "1")], schema), store, 2)
+    assert _store_totals(spark, store) == {"a": 3, "b": 7, "c": 1}
