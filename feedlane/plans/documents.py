@@ -38,6 +38,39 @@ FROM u GROUP BY shop_id
 """
 
 
+# Typed attributes: tags only as a list of strings, rank only as a JSON integer in 32 bits.
+JSON_TO_STRUCT_SQL = """
+WITH d AS (
+  SELECT DISTINCT seq, extra_json,
+         CASE WHEN try(json_valid(extra_json)) AND json_type(extra_json) = 'OBJECT' THEN extra_json END AS j
+  FROM shop_docs
+)
+SELECT seq,
+  CASE WHEN json_type(j, '$.tags') = 'ARRAY'
+            AND list_bool_and(list_transform(json_extract(j, '$.tags[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL')))
+                IS NOT FALSE
+       THEN list_transform(json_extract(j, '$.tags[*]'), lambda x: x ->> '$') END AS tags,
+  CASE WHEN json_type(j, '$.rank') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.rank') AS INTEGER) END
+    AS rank,
+  CASE WHEN json_type(j, '$.open') = 'BOOLEAN' THEN CAST(json_extract_string(j, '$.open') AS BOOLEAN) END AS open
+FROM d
+"""
+
+# Attributes through a text map: rank from sign-and-digits text, open from 'true'/'false'.
+MAP_TO_STRUCT_SQL = """
+WITH d AS (
+  SELECT DISTINCT seq,
+         CASE WHEN try(json_valid(extra_json)) AND json_type(extra_json) = 'OBJECT' THEN extra_json END AS j
+  FROM shop_docs
+)
+SELECT seq,
+  CASE WHEN regexp_full_match(json_extract_string(j, '$.rank'), '[+-]?[0-9]+')
+       THEN TRY_CAST(json_extract_string(j, '$.rank') AS INTEGER) END AS rank,
+  CASE json_extract_string(j, '$.open') WHEN 'true' THEN true WHEN 'false' THEN false END AS open
+FROM d
+"""
+
+
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_docs")
 
