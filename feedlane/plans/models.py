@@ -18,6 +18,33 @@ HOLD_OUT = (0.7, 0.3)
 
 LIBSVM_REJECTS_COLUMNS = ["point_id", "file_name", "line", "reason"]
 
+# Valid sparse-feature lines: decimal label, then index:value tokens with rising indices >= 1.
+LIBSVM_SCAN_SQL = r"""
+WITH l AS (
+  SELECT point_id, file_name, regexp_replace(line, '^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$', '', 'g') AS t
+  FROM svm_points
+), s AS (
+  SELECT point_id, file_name, regexp_split_to_array(t, '[ \t]+') AS tok
+  FROM l WHERE t <> '' AND NOT starts_with(t, '#')
+), f AS (
+  SELECT point_id, file_name, tok[1] AS label_text, tok[2:] AS feats FROM s
+), c AS (
+  SELECT point_id, file_name, label_text,
+         list_transform(feats, lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER)) AS idx,
+         list_transform(feats, lambda x: CAST(split_part(x, ':', 2) AS VARCHAR)) AS vals_text,
+         list_bool_and(list_transform(feats, lambda x: regexp_full_match(x, '[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')))
+           AS tokens_ok
+  FROM f
+)
+SELECT point_id, file_name, CAST(label_text AS DOUBLE) AS label, idx AS indices,
+       list_transform(vals_text, lambda v: CAST(v AS DOUBLE)) AS "values"
+FROM c
+WHERE regexp_full_match(label_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+  AND (len(idx) = 0 OR (tokens_ok
+       AND list_bool_and(list_transform(idx, lambda i: i IS NOT NULL AND i >= 1))
+       AND list_bool_and(list_transform(range(1, len(idx)), lambda k: idx[k + 1] > idx[k])) IS NOT FALSE))
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "svm_points"))

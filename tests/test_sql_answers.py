@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same, data_dir, duck
 
-MODULES = ["clicks", "offsets", "cells", "documents", "feeds", "text", "survey"]
+MODULES = ["clicks", "offsets", "cells", "documents", "feeds", "text", "survey", "models"]
 
 
 def _cases():
