@@ -96,6 +96,27 @@ SELECT MCHNT_PARA_ID AS industry_sub_no, MCHNT_PARA_PARENT_ID AS industry_no, MC
 FROM merchant_params WHERE MCHNT_PARA_PARENT_ID IS NOT NULL
 """
 
+# Tracking parameters: '+' is a space, a bad or cut escape gives null, then typed JSON fields.
+URL_JSON_TO_STRUCT_SQL = r"""
+WITH d AS (
+  SELECT _id,
+    CASE WHEN trackParam IS NULL OR regexp_matches(trackParam, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+         THEN NULL ELSE try(url_decode(replace(trackParam, '+', ' '))) END AS text
+  FROM crawl_coupons
+), j AS (
+  SELECT _id, CASE WHEN try(json_valid(text)) AND json_type(text) = 'OBJECT' THEN text END AS j FROM d
+)
+SELECT _id,
+  CASE WHEN json_type(j, '$.ch') = 'VARCHAR' THEN json_extract_string(j, '$.ch') END AS ch,
+  CASE WHEN json_type(j, '$.pos') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.pos') AS INTEGER) END
+    AS pos,
+  CASE WHEN json_type(j, '$.tags') = 'ARRAY'
+            AND list_bool_and(list_transform(json_extract(j, '$.tags[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL')))
+                IS NOT FALSE
+       THEN list_transform(json_extract(j, '$.tags[*]'), lambda x: x ->> '$') END AS tags
+FROM j
+"""
+
 DOCUMENT_SCAN_SQL = """
 SELECT * FROM crawl_coupons
 """
