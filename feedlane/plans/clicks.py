@@ -66,13 +66,40 @@ FROM (SELECT * FROM seed UNION ALL SELECT * FROM clicks)
 GROUP BY emid
 """
 
-# Messages that fail decoding (reason wording is free, so only positions and values).
-CLICK_REJECTS_SQL = f"""
-SELECT DISTINCT m.topic, m."partition", m."offset", m.value, 'rejected' AS reason
-FROM click_messages m
-ANTI JOIN ({VALID_CLICKS_SQL}) v USING (topic, "partition", "offset")
+# Messages that fail decoding, each with the first rule it breaks (same rule order as the decoder).
+CLICK_REJECTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", value FROM click_messages
+), t AS (
+  SELECT *, try(json_valid(value)) AS ok,
+    CASE WHEN try(json_valid(value)) THEN json_type(value) END AS doc_type,
+    CASE WHEN try(json_valid(value)) THEN json_type(value, '$.emid') END AS emid_type,
+    CASE WHEN try(json_valid(value)) THEN json_type(value, '$.clikCount') END AS count_type
+  FROM m
+), c AS (
+  SELECT *,
+    CASE WHEN count_type IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN json_extract_string(value, '$.clikCount') END AS count_text
+  FROM t
+), r AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN value IS NULL THEN 'null value'
+         WHEN NOT ok THEN 'not valid JSON'
+         WHEN doc_type <> 'OBJECT' THEN 'not a JSON object'
+         WHEN emid_type IS NULL OR emid_type = 'NULL' THEN 'emid missing or null'
+         WHEN emid_type <> 'VARCHAR' THEN 'emid not a string'
+         WHEN count_type IS NULL OR count_type = 'NULL' THEN 'clikCount missing or null'
+         WHEN count_text IS NULL THEN 'clikCount not a string or integer'
+         WHEN NOT regexp_full_match(count_text, '[+-]?[0-9]+') THEN 'clikCount not sign and digits'
+         WHEN TRY_CAST(count_text AS INTEGER) IS NULL THEN 'clikCount outside 32-bit range'
+    END AS reason
+  FROM c
+)
+SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+# The stream's quarantine holds each rejected position once, so it equals the batch rejects.
+CLICK_STREAM_REJECTS_SQL = CLICK_REJECTS_SQL
+
 # Ten largest totals, ties by emid.
 HOT_MEMBERS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC, emid) AS INTEGER) AS rank, emid, total

@@ -25,7 +25,5 @@ def _cases():
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize(("module", "job", "sql"), _cases())
 def test_job_matches_sql(spark, folder, module, job, sql):
-    if job == "click_rejects":
-        pytest.skip("reason wording is free; covered by test_click_decode")
     path = data_dir(folder)
     assert_same(getattr(module, job)(spark, path), duck(path), getattr(module, sql))
