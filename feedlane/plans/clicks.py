@@ -100,6 +100,13 @@ SELECT * FROM r WHERE reason IS NOT NULL
 # The stream's quarantine holds each rejected position once, so it equals the batch rejects.
 CLICK_STREAM_REJECTS_SQL = CLICK_REJECTS_SQL
 
+# The stream reads a single dataset in one micro-batch (id 0), so its ledger is the whole-log ledger.
+CLICK_STREAM_LEDGER_SQL = """
+SELECT CAST(0 AS BIGINT) AS batch_id, topic, "partition", MIN("offset") AS from_offset,
+       MAX("offset") + 1 AS until_offset, COUNT(DISTINCT "offset") AS message_count
+FROM click_messages GROUP BY topic, "partition"
+"""
+
 # Ten largest totals, ties by emid.
 HOT_MEMBERS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC, emid) AS INTEGER) AS rank, emid, total

@@ -46,6 +46,41 @@ WHERE regexp_full_match(label_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
 """
 
 
+# Rejected sparse-feature lines, each with the first rule it breaks (same order as the parser).
+LIBSVM_REJECTS_SQL = r"""
+WITH l AS (
+  SELECT point_id, file_name, line, regexp_replace(line, '^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$', '', 'g') AS t
+  FROM svm_points
+), s AS (
+  SELECT point_id, file_name, line, regexp_split_to_array(t, '[ \t]+') AS tok
+  FROM l WHERE t <> '' AND NOT starts_with(t, '#')
+), f AS (
+  SELECT point_id, file_name, line, tok[1] AS label_text, tok[2:] AS feats FROM s
+), c AS (
+  SELECT *,
+    list_transform(feats, lambda x: TRY_CAST(regexp_extract(x, '^([^:]*):', 1) AS INTEGER)) AS idx,
+    list_bool_and(list_transform(feats, lambda x: regexp_full_match(x, '[^:]+:[^:]+'))) IS NOT FALSE AS well_formed,
+    list_bool_and(list_transform(feats, lambda x: regexp_full_match(regexp_extract(x, '^([^:]*):', 1), '[0-9]+')))
+      IS NOT FALSE AS index_digits,
+    list_bool_and(list_transform(feats, lambda x: regexp_full_match(regexp_extract(x, ':(.*)$', 1),
+      '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))) IS NOT FALSE AS value_ok
+  FROM f
+), r AS (
+  SELECT point_id, file_name, line,
+    CASE WHEN NOT regexp_full_match(label_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'label is not a decimal number'
+         WHEN NOT well_formed THEN 'token is not index:value'
+         WHEN NOT (index_digits AND list_bool_and(list_transform(idx, lambda i: i IS NOT NULL AND i >= 1)) IS NOT FALSE)
+           THEN 'index is not an integer of at least 1'
+         WHEN NOT value_ok THEN 'value is not a decimal number'
+         WHEN list_bool_and(list_transform(range(1, len(idx)), lambda k: idx[k + 1] > idx[k])) = false
+           THEN 'indices do not rise strictly'
+    END AS reason
+  FROM c
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "svm_points"))
 
