@@ -62,7 +62,7 @@ def tfidf(tf: DataFrame, idf: DataFrame, key: str) -> DataFrame:
     )
 
 
-def assemble(df: DataFrame, features: Sequence[str]) -> Column:
+def assemble(features: Sequence[str]) -> Column:
     """``array<double>`` of the feature columns, in order."""
     return F.array(*[F.col(c).cast("double") for c in features])
 

@@ -74,7 +74,7 @@ def vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents with all eight answers: ``respondent_id, label, features``."""
     survey = _survey(spark, data_dir)
     return survey.where(fops.all_present(SURVEY_FEATURES)).select(
-        "respondent_id", F.col("affairs").alias("label"), fops.assemble(survey, SURVEY_FEATURES).alias("features")
+        "respondent_id", F.col("affairs").alias("label"), fops.assemble(SURVEY_FEATURES).alias("features")
     )
 
 
@@ -117,7 +117,7 @@ def _training_rows(survey: DataFrame) -> DataFrame:
     return survey.where(fops.all_present(SURVEY_FEATURES) & F.col("affairs").isin(0.0, 1.0)).select(
         "respondent_id",
         F.col("affairs").alias("label"),
-        fops.assemble(survey, SURVEY_FEATURES).alias("features_array"),
+        fops.assemble(SURVEY_FEATURES).alias("features_array"),
     )
 
 
@@ -150,7 +150,7 @@ def logistic_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     model = mops.train_logistic(rows)
     _report(model)
     test = survey.where((F.col("split") == "test") & fops.all_present(SURVEY_FEATURES)).select(
-        "respondent_id", F.col("affairs").alias("label"), fops.assemble(survey, SURVEY_FEATURES).alias("features_array")
+        "respondent_id", F.col("affairs").alias("label"), fops.assemble(SURVEY_FEATURES).alias("features_array")
     )
     scored = model.transform(mops.with_vector(test)).select(
         "respondent_id", "label", mops.class_probability().alias("probability")
