@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlane.operators import clicks as ops
 from feedlane.session import work_dir
-from feedlane.sources.tables import read_table, spread, table_path
+from feedlane.sources.tables import read_table, schema_of, spread, table_path
 from feedlane.streaming.click_totals import ClickStreamPaths, run_to_end
 from feedlane.streaming.kv_store import read_store
 
@@ -157,10 +157,17 @@ def _run_stream_paths(spark: SparkSession, data_dir: str, seeded: bool = False)
         ledger=f"{work}/ledger",
         seed=table_path(data_dir, "click_seed") if seeded else None,
     )
-    run_to_end(spark, paths, spread_to=spark.sparkContext.defaultParallelism)
+    run_to_end(spark, paths, spread_to=_spread_for(spark, paths.source))
     return paths
 
 
+def _spread_for(spark: SparkSession, source: str) -> int | None:
+    """Tasks to spread each micro-batch over when the source has fewer files than cores, else None."""
+    cores = spark.sparkContext.defaultParallelism
+    files = len(spark.read.schema(schema_of("click_messages")).parquet(source).inputFiles())
+    return cores if files < cores else None
+
+
 def _run_stream(spark: SparkSession, data_dir: str, seeded: bool = False) -> str:
     return _run_stream_paths(spark, data_dir, seeded).store
 
