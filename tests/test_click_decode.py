@@ -73,11 +73,14 @@ def test_last_running_total_is_the_member_total(spark):
 def test_hot_member_chunks_do_not_change_running_totals(spark):
     path = data_dir("odd")
     messages = spark.read.parquet(f"{path}/click_messages.parquet")
-    by_hour = ops.running_totals(messages)
+    default = sorted(map(tuple, ops.running_totals(messages).collect()))
     by_minute = ops.running_totals(messages, F.date_trunc("minute", F.col("timestamp")))
-    one_chunk = ops.running_totals(messages, F.lit(0))
-    assert by_hour.exceptAll(by_minute).count() == 0
-    assert by_hour.exceptAll(one_chunk).count() == 0
+    busy_by_minute = ops.running_totals(messages, ops.member_chunks(messages, min_rows=200))
+    too_many_busy = ops.running_totals(messages, ops.member_chunks(messages, min_rows=1, max_members=3))
+    assert ops.busy_keys(messages, 200, 100)
+    assert ops.busy_keys(messages, 1, 3) is None
+    for other in (by_minute, busy_by_minute, too_many_busy):
+        assert sorted(map(tuple, other.collect())) == default
 
 
 def test_member_count_within_five_percent(spark):
