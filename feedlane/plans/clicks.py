@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.operators import clicks as ops
-from feedlane.session import work_dir
+from feedlane.session import parallelism, work_dir
 from feedlane.sources.tables import read_table, schema_of, spread, table_path
 from feedlane.streaming.click_totals import ClickStreamPaths, run_to_end
 from feedlane.streaming.kv_store import read_store
@@ -163,7 +163,7 @@ def _run_stream_paths(spark: SparkSession, data_dir: str, seeded: bool = False)
 
 def _spread_for(spark: SparkSession, source: str) -> int | None:
     """Tasks to spread each micro-batch over when the source has fewer files than cores, else None."""
-    cores = spark.sparkContext.defaultParallelism
+    cores = parallelism(spark)
     files = len(spark.read.schema(schema_of("click_messages")).parquet(source).inputFiles())
     return cores if files < cores else None
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedlane.session import parallelism
+
 # Column layouts of the project tables, as DDL.
 SCHEMAS: dict[str, str] = {
     "click_messages": "topic string, partition int, offset bigint, key string, value string, timestamp timestamp",
@@ -94,7 +96,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     input already has many splits and is returned unchanged, so this never adds a
     shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    target = min_partitions or parallelism(df.sparkSession)
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # the partition count is not visible from this client; leave the plan as it is
+    return df if partitions >= target else df.repartition(target)
