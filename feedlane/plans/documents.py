@@ -78,13 +78,15 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_shop_index(spark: SparkSession, index_path: str | None, updates: DataFrame, target_path: str) -> DataFrame:
     """Merge ``updates`` into the index at ``index_path`` (None: create it) and write it to ``target_path``.
 
-    The merged index goes to a new folder, never the one being read. Returns the
-    written index.
+    The merged index goes to a new folder, never the one being read, with each file
+    sorted by id. Returns the written index.
     """
     accepted, _ = split_updates(updates, "shop_id")
     index = spark.read.parquet(index_path) if index_path else None
     merged = upsert(index, accepted, "shop_id", "seq", SHOP_FIELDS, carry=("updated_at",))
-    merged.select(*INDEX_COLUMNS).write.mode("overwrite").parquet(target_path)
+    # The merge already groups by id; sorting each partition by id lets row-group statistics
+    # answer lookups by id without another shuffle.
+    merged.select(*INDEX_COLUMNS).sortWithinPartitions("shop_id").write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path)
 
 
