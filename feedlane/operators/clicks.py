@@ -78,22 +78,29 @@ def approx_members_per_topic(messages: DataFrame, relative_sd: float = 0.01) ->
     )
 
 
-def busy_keys(messages: DataFrame, min_rows: int, max_keys: int) -> list[str] | None:
+def busy_keys(messages: DataFrame, min_rows: int, max_keys: int, seed: int = 17) -> list[str] | None:
     """Message keys (member ids) with more than ``min_rows`` messages, or None when over ``max_keys``.
 
-    Reads only the ``key`` column and aggregates it on the map side, so it costs a small
-    fraction of a full pass. At most ``max_keys + 1`` short strings reach the driver.
+    Counts a sample of the ``key`` column sized so that a key at the threshold expects
+    about 1,000 sampled rows (every row when ``min_rows`` is 1,000 or less), so the
+    count shuffles a small fraction of one narrow column. At most ``max_keys + 1`` short
+    strings reach the driver. Misjudging a key near the threshold only changes how its
+    work is chunked, never a result.
     """
-    counts = messages.where(F.col("key").isNotNull()).groupBy("key").count()
-    busy = counts.where(F.col("count") > F.lit(min_rows)).select("key").limit(max_keys + 1).collect()
+    fraction = min(1.0, 1000.0 / max(min_rows, 1))
+    keys = messages.select("key").where(F.col("key").isNotNull())
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=seed)
+    counts = keys.groupBy("key").count()
+    busy = counts.where(F.col("count") > F.lit(min_rows * fraction)).select("key").limit(max_keys + 1).collect()
     return None if len(busy) > max_keys else [row["key"] for row in busy]
 
 
 def member_chunks(messages: DataFrame, min_rows: int = 5_000_000, max_members: int = 10_000) -> Column:
     """Chunk id per message for :func:`running_totals`, adapted to member volume.
 
-    Members whose key carries more than ``min_rows`` messages are cut into one chunk per
-    minute; every other member is one chunk. When more than ``max_members`` members are
+    Members whose key carries more than ``min_rows`` messages (estimated from a sample,
+    see :func:`busy_keys`) are cut into one chunk per minute; every other member is one chunk. When more than ``max_members`` members are
     that busy, every member is cut by the hour instead. Chunks only balance the work;
     they never change the totals.
     """

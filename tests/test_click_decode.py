@@ -90,3 +90,11 @@ def test_member_count_within_five_percent(spark):
     assert approx.keys() == exact.keys()
     for topic, n in exact.items():
         assert abs(approx[topic] - n) <= 0.05 * n
+
+
+def test_sampled_busy_keys_find_the_hot_member(spark):
+    path = data_dir("sf0.01")
+    messages = spark.read.parquet(f"{path}/click_messages.parquet")
+    exact = ops.busy_keys(messages, 1000, 100)
+    sampled = ops.busy_keys(messages, 2000, 100)
+    assert "E0000000001" in exact and "E0000000001" in sampled
