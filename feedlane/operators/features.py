@@ -51,6 +51,23 @@ def inverse_document_frequency(tokens: DataFrame, num_buckets: int) -> DataFrame
     )
 
 
+def term_document_frequency(tokens: DataFrame) -> DataFrame:
+    """``term, doc_freq, idf`` for every distinct token, over documents with non-null text.
+
+    Each document contributes its distinct tokens once; the per-term count combines on
+    the map side, so a term found in nearly every document costs one partial row per
+    task. The document count ``N`` is a single number computed first.
+    """
+    docs = tokens.where(F.col("tokens").isNotNull())
+    n = docs.count()
+    terms = docs.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("doc_freq")).select(
+        "term",
+        "doc_freq",
+        F.log(F.lit(float(n + 1)) / (F.col("doc_freq") + 1).cast("double")).alias("idf"),
+    )
+
+
 def tfidf(tf: DataFrame, idf: DataFrame, key: str) -> DataFrame:
     """``key, bucket, tfidf = tf * idf``, not normalised.
 

@@ -22,6 +22,16 @@ FROM crawl_coupons
 """
 
 
+# Document frequency and IDF of every distinct token.
+IDF_BY_TERM_SQL = f"""
+WITH t AS ({TOKENIZE_SQL}), d AS (SELECT * FROM t WHERE tokens IS NOT NULL),
+n AS (SELECT COUNT(*) AS n FROM d),
+terms AS (SELECT UNNEST(list_distinct(tokens)) AS term FROM d)
+SELECT term, COUNT(*) AS doc_freq, ln((ANY_VALUE(n.n) + 1) / (COUNT(*) + 1)) AS idf
+FROM terms, n GROUP BY term
+"""
+
+
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tokenized(spread(read_table(spark, data_dir, "crawl_coupons")), "_id", "description")
 
@@ -47,3 +57,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tfidf(
         ops.term_frequencies(tokens, "_id", NUM_BUCKETS), ops.inverse_document_frequency(tokens, NUM_BUCKETS), "_id"
     )
+
+
+def idf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency and IDF weight of every distinct description token."""
+    return ops.term_document_frequency(_tokens(spark, data_dir))
