@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlane.llm.chat import format_conversations, read_back
+from feedlane.llm.decontamination import decontaminate
 from feedlane.llm.language import fit_language_model, fold, predict_language
 from feedlane.llm.near_duplicates import near_duplicates
 from feedlane.llm.packing import pack
@@ -47,3 +49,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
     return count_tokens(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold 13-word passages of benchmark items, with a digest of these items."""
+    found = decontaminate(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), "contaminated")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What formatted conversations say when they are read back from their token ids."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    return read_back(format_conversations(conversations, tokenizer), tokenizer)
