@@ -2,54 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlane.llm.texts import text_slices
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Counts of a whole text that its features are made of; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
-    return {
-        "chars": F.length(text),
-        "symbols": F.length(text) - F.length(F.translate(text, "#*$%&|<>{}[]=_~^\\@+", "")),
-        "marks": F.length(text) - F.length(F.translate(text, "!?", "")),
-        "digits": F.length(text) - F.length(F.translate(text, "0123456789", "")),
-        "stops": F.length(text) - F.length(F.translate(text, ".,;:", "")),
-        "uppers": F.length(text) - F.length(F.regexp_replace(text, "\\p{Lu}+", "")),
-        "words": F.size(words),
-        "distinct_words": F.size(F.array_distinct(words)),
-        "lines": F.size(lines),
-        "distinct_lines": F.size(F.array_distinct(lines)),
-    }
-
-
-def features(df: DataFrame, text: str) -> tuple[DataFrame, list[str]]:
-    """Transformed statistics, about bell-shaped within ordinary text: logarithms and log-odds."""
-    counted = df.withColumn("_s", F.struct(*(c.cast("double").alias(n) for n, c in statistics(F.col(text)).items())))
-    s = {n: F.col(f"_s.{n}") for n in statistics(F.col(text))}
-
-    def odds(part: Column, whole: Column, less: float) -> Column:
-        return F.log((part + less) / (whole - part + less * 20))
-
-    made = {
-        "length": F.log1p(s["words"]),
-        "word_length": F.log((s["chars"] + 5) / (s["words"] + 1)),
-        "symbol_odds": odds(s["symbols"], s["chars"], 1),
-        "mark_odds": odds(s["marks"], s["chars"], 1),
-        "digit_odds": odds(s["digits"], s["chars"], 1),
-        "stop_odds": odds(s["stops"], s["chars"], 1),
-        "upper_odds": odds(s["uppers"], s["chars"], 1),
-        # Distinct words grow slower than a text: compare with its square root.
-        "variety": F.log((s["distinct_words"] + 1) / F.sqrt(s["words"] + 1)),
-        "line_copies": odds(s["lines"] - s["distinct_lines"], s["lines"], 1),
-    }
-    return counted.withColumn("_x", F.array(*made.values())).drop("_s"), list(made)
+
+def _bytes(chars: str) -> np.ndarray:
+    return np.array([chr(b) in chars for b in range(256)])
+
+
+#: Kinds of ASCII characters whose share of a text is a feature.
+KINDS = {
+    "symbols": _bytes("#*$%&|<>{}[]=_~^\\@+"),
+    "marks": _bytes("!?"),
+    "digits": _bytes("0123456789"),
+    "stops": _bytes(".,;:"),
+    "capitals": _bytes("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+}
+N_FEATURES = 4 + len(KINDS)
+
+
+def text_features(texts: list[bytes]) -> np.ndarray:
+    """Transformed statistics of whole texts, about bell-shaped within ordinary prose.
+
+    One row per text: logarithms of its words and its mean word length, the variety of its
+    words, log-odds of repeated lines and of each kind of character.
+    """
+    counts = np.zeros((len(texts), 5 + len(KINDS)))
+    kinds = np.array([*KINDS.values()], float).T
+    for i, t in enumerate(texts):
+        words, lines = t.split(), [x for x in t.split(b"\n") if x.strip()]
+        counts[i, :5] = len(t), len(words), len(set(words)), len(lines), len(set(lines))
+        counts[i, 5:] = np.bincount(np.frombuffer(t, np.uint8), minlength=256) @ kinds
+    size, words, distinct, lines, distinct_lines = counts.T[:5]
+
+    def odds(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return np.log((part + 1) / (whole - part + 20))
+
+    # Distinct words grow slower than a text: compare with the square root of its words.
+    own = [np.log1p(words), np.log((size + 5) / (words + 1)), np.log((distinct + 1) / np.sqrt(words + 1)), odds(lines - distinct_lines, lines)]
+    return np.column_stack(own + [odds(part, size) for part in counts.T[5:]])
+
+
+def _features(text: Column) -> Column:
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            rows = [text_features(texts) for _, texts in text_slices([pa.RecordBatch.from_arrays([column], ["t"])], "t")]
+            flat = np.concatenate(rows) if rows else np.zeros((0, N_FEATURES))
+            yield pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * N_FEATURES, flat.reshape(-1))
+
+    return F.arrow_udf(compute, "array<double>")(text)
 
 
 @dataclass
@@ -83,8 +92,8 @@ def fit_quality_model(df: DataFrame, text: str = "text", label: str = "quality",
     features and their products; only these sums reach the driver. A ``ValueError`` is
     raised when a class has no row.
     """
-    rows, names = features(df.filter(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("_y"), F.col(text).alias("_t")), "_t")
-    size, x = len(names), F.col("_x")
+    rows = df.filter(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("_y"), _features(F.col(text)).alias("_x"))
+    size, x = N_FEATURES, F.col("_x")
     sums = [F.sum(x[i]).alias(f"s{i}") for i in range(size)] + [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(size) for j in range(i + 1)]
     found = {r["_y"]: r for r in rows.groupBy("_y").agg(F.count("*").alias("n"), *sums).collect()}
     if set(found) != {0, 1}:
@@ -110,6 +119,6 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text", thresh
     Null and empty texts are scored as texts without words. Other columns stay; columns
     named ``score`` or ``predicted`` are replaced.
     """
-    rows, _ = features(df.drop("score", "predicted"), text)
+    rows = df.drop("score", "predicted").withColumn("_x", _features(F.col(text)))
     rows = rows.withColumn("score", model.score(F.col("_x"))).drop("_x")
     return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedlane.llm.chat import format_conversations, read_back
 from feedlane.llm.decontamination import decontaminate
 from feedlane.llm.language import fit_language_model, fold, predict_language
+from feedlane.llm.licences import scan_licences
+from feedlane.llm.line_rules import apply_quality_rules
 from feedlane.llm.near_duplicates import near_duplicates
 from feedlane.llm.packing import pack
 from feedlane.llm.quality_model import fit_quality_model, score_quality
@@ -62,3 +64,14 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """What formatted conversations say when they are read back from their token ids."""
     tokenizer = _tokenizer("byte_bpe_50k.json")
     return read_back(format_conversations(conversations, tokenizer), tokenizer)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences in every document, as the whole text or as a statement on its own line."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts of every document and whether it is kept after line cleaning."""
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
