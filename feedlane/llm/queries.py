@@ -15,6 +15,7 @@ from feedlane.llm.line_rules import apply_quality_rules
 from feedlane.llm.near_duplicates import near_duplicates
 from feedlane.llm.packing import pack
 from feedlane.llm.quality_model import fit_quality_model, score_quality
+from feedlane.llm.repeated_passages import remove_repeats
 from feedlane.llm.token_counts import count_tokens
 from feedlane.sources.tables import read_table
 
@@ -75,3 +76,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts of every document and whether it is kept after line cleaning."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    rest = remove_repeats(read_table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
