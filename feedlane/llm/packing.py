@@ -7,6 +7,7 @@ sequence, and its best unused neighbours fill the rest of the window.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -27,7 +28,7 @@ _PIECES = "doc_id {0}, start long, length long, ids_crc32 long, doc_tokens long,
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> Pieces:
     tokenizer = load_tokenizer(definition)
-    return Pieces(lambda pieces: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return Pieces(lambda pieces: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
 def tokenize(df: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import ChainMap
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -45,13 +46,21 @@ class Pieces:
             self.memory = dict(self.known)
         rows = [t.split(" ") for t in texts]
         new = set().union(*(r[1:] for r in rows)).difference(self.memory)
-        odd = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
+        odd = {p for p in new if not _solid(p)}
+        rest: set[str] = set()
         for i, row in enumerate(rows):
-            # Runs of white space stay in one piece with the words around them.
-            if not row[0] or row[0][-1].isspace() or (odd and not odd.isdisjoint(row)):
-                first, *rest = _CUT.split(texts[i])
-                rows[i] = [first, *(p[1:] for p in rest)]
-                new.update(p for p in rows[i][1:] if p not in self.memory)
-        self._learn(new - odd)
+            # Runs of white space stay in one piece with the words around them. Such pieces
+            # are never remembered, so each text that has one is found here again.
+            if row[0][-1:].strip() == "" or (odd and not odd.isdisjoint(row)):
+                first, *others = _CUT.split(texts[i])
+                rows[i] = [first, *(p[1:] for p in others)]
+                rest.update(rows[i][1:])
+        spaced = [p for p in rest if not _solid(p)]
+        self._learn((new - odd) | rest.difference(self.memory, spaced))
         heads = self.encode([r[0] for r in rows])
-        return [[head, *map(self.memory.__getitem__, row[1:])] for head, row in zip(heads, rows, strict=True)]
+        found = ChainMap(self.memory, dict(zip(spaced, self.encode([" " + p for p in spaced]), strict=True))) if spaced else self.memory
+        return [[head, *map(found.__getitem__, row[1:])] for head, row in zip(heads, rows, strict=True)]
+
+
+def _solid(piece: str) -> bool:
+    return piece != "" and not piece[0].isspace() and not piece[-1].isspace()
