@@ -3,7 +3,7 @@
 A click payload is a JSON object such as ``{"emid":"E0000000123","clikCount":"3"}``
 (field names spelled exactly so). A message is valid when:
 
-* ``value`` parses as JSON and is an object (duplicate field names make it invalid);
+* ``value`` is one JSON object with nothing after it (duplicate field names make it invalid);
 * its field ``emid`` (exact name) is a JSON string, kept exactly as written;
 * its field ``clikCount`` is a JSON string or a JSON integer whose text is an optional
   ``+``/``-`` followed by decimal digits and fits a signed 32-bit integer. White space,
@@ -24,9 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlane.functions.strict_json import is_single, parse_list
+
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DECODED = ("emid", "clik_count", "reason")
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
@@ -36,17 +37,17 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     ``emid``/``clik_count`` are null.
     """
     keep = [F.col(c) for c in df.columns]
-    parsed = df.select(*keep, F.try_parse_json(F.col(value)).alias("_pj"))
+    parsed = df.select(*keep, parse_list(F.col(value)).alias("_pj"))
     pj = F.col("_pj")
     fields = parsed.select(
         *keep,
         F.col(value).isNull().alias("_null"),
-        pj.isNull().alias("_bad"),
+        (~is_single(pj)).alias("_bad"),
         F.col(value).rlike(r"^[ \t\n\r]*\{").alias("_obj"),
-        F.schema_of_variant(F.variant_get(pj, "$.emid", "variant")).alias("_et"),
-        F.schema_of_variant(F.variant_get(pj, "$.clikCount", "variant")).alias("_ct"),
-        F.variant_get(pj, "$.emid", "string").alias("_emid"),
-        F.variant_get(pj, "$.clikCount", "string").alias("_ctext"),
+        F.schema_of_variant(F.variant_get(pj, "$[0].emid", "variant")).alias("_et"),
+        F.schema_of_variant(F.variant_get(pj, "$[0].clikCount", "variant")).alias("_ct"),
+        F.variant_get(pj, "$[0].emid", "string").alias("_emid"),
+        F.variant_get(pj, "$[0].clikCount", "string").alias("_ctext"),
     )
     et, ct = F.col("_et"), F.col("_ct")
     text = F.when(ct.isin("STRING", *INTEGER_VARIANT_TYPES), F.col("_ctext"))

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlane.functions.strict_json import is_single, parse_list, parse_single
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 STRING_LIST_TYPES = ("ARRAY<STRING>", "ARRAY<VOID>")
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Strict JSON for the text-map reader: no single quotes, no NaN/Infinity.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -43,7 +45,7 @@ def string_list_field(parsed: Column, path: str) -> Column:
 
 def shop_attributes(text: Column) -> Column:
     """``struct(tags array<string>, rank int, open boolean)`` from shop attribute JSON."""
-    parsed = F.try_parse_json(text)
+    parsed = parse_single(text)
     return F.struct(
         string_list_field(parsed, "$.tags").alias("tags"),
         int_field(parsed, "$.rank").alias("rank"),
@@ -57,7 +59,7 @@ def tracking_params(encoded: Column) -> Column:
     The text is URL-decoded as UTF-8 (``%XX`` is a byte, ``+`` a space); a bad or cut
     escape makes the decoded text null. Text that was never encoded decodes to itself.
     """
-    parsed = F.try_parse_json(F.try_url_decode(encoded))
+    parsed = parse_single(F.try_url_decode(encoded))
     return F.struct(
         string_field(parsed, "$.ch").alias("ch"),
         int_field(parsed, "$.pos").alias("pos"),
@@ -67,7 +69,7 @@ def tracking_params(encoded: Column) -> Column:
 
 def text_map(text: Column) -> Column:
     """Top-level JSON fields as ``map<string,string>``: strings unquoted, other values as written."""
-    return F.from_json(text, "map<string,string>", STRICT_JSON)
+    return F.when(is_single(parse_list(text)), F.from_json(text, "map<string,string>", STRICT_JSON))
 
 
 def int_from_text(text: Column) -> Column:

@@ -12,7 +12,7 @@ their shuffle, so a member holding a third of all clicks costs one partial row p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlane.functions.clicks import decode_payloads
@@ -78,58 +78,22 @@ def approx_members_per_topic(messages: DataFrame, relative_sd: float = 0.01) ->
     )
 
 
-def busy_keys(messages: DataFrame, min_rows: int, max_keys: int, seed: int = 17) -> list[str] | None:
-    """Message keys (member ids) with more than ``min_rows`` messages, or None when over ``max_keys``.
-
-    Counts a sample of the ``key`` column sized so that a key at the threshold expects
-    about 1,000 sampled rows (every row when ``min_rows`` is 1,000 or less), so the
-    count shuffles a small fraction of one narrow column. At most ``max_keys + 1`` short
-    strings reach the driver. Misjudging a key near the threshold only changes how its
-    work is chunked, never a result.
-    """
-    fraction = min(1.0, 1000.0 / max(min_rows, 1))
-    keys = messages.select("key").where(F.col("key").isNotNull())
-    if fraction < 1.0:
-        keys = keys.sample(fraction=fraction, seed=seed)
-    counts = keys.groupBy("key").count()
-    busy = counts.where(F.col("count") > F.lit(min_rows * fraction)).select("key").limit(max_keys + 1).collect()
-    return None if len(busy) > max_keys else [row["key"] for row in busy]
-
-
-def member_chunks(messages: DataFrame, min_rows: int = 5_000_000, max_members: int = 10_000) -> Column:
-    """Chunk id per message for :func:`running_totals`, adapted to member volume.
-
-    Members whose key carries more than ``min_rows`` messages (estimated from a sample,
-    see :func:`busy_keys`) are cut into one chunk per minute; every other member is one chunk. When more than ``max_members`` members are
-    that busy, every member is cut by the hour instead. Chunks only balance the work;
-    they never change the totals.
-    """
-    minute = F.unix_seconds(F.date_trunc("minute", F.col("timestamp")))
-    busy = busy_keys(messages, min_rows, max_members)
-    if busy is None:
-        return F.unix_seconds(F.date_trunc("hour", F.col("timestamp")))
-    if not busy:
-        return F.lit(0).cast("bigint")
-    return F.when(F.col("emid").isin(busy), minute).otherwise(F.lit(0).cast("bigint"))
-
-
-def running_totals(messages: DataFrame, chunk: Column | None = None) -> DataFrame:
+def running_totals(messages: DataFrame, chunk: str = "minute") -> DataFrame:
     """For every valid message, the member's total up to and including it.
 
     Messages of a member are ordered by ``timestamp, topic, partition, offset``. The
     prefix sum runs in two levels so that a hot member never lands in one task:
 
-    1. rows are cut into chunks that follow that order (by default :func:`member_chunks`:
-       busy members by the minute, others whole); a chunk sum per ``(emid, chunk)``
-       aggregates partially on the map side;
+    1. each member's rows are cut by the ``chunk`` of time (a unit of ``date_trunc``) that
+       they fall into; a chunk sum per ``(emid, chunk)`` aggregates partially on the map
+       side;
     2. a window over the small chunk-sum table gives each chunk the total of all earlier
        chunks of its member;
     3. a window partitioned by ``(emid, chunk)`` gives the running sum inside the chunk,
        and the carried total from step 2 is added by a join on the same key, which reuses
        the window's partitioning.
     """
-    chunk = chunk if chunk is not None else member_chunks(messages)
-    clicks = valid_clicks(messages, "timestamp").withColumn("_chunk", chunk)
+    clicks = valid_clicks(messages, "timestamp").withColumn("_chunk", F.date_trunc(chunk, F.col("timestamp")))
     order = ["timestamp", "topic", "partition", "offset"]
 
     chunk_sums = clicks.groupBy("emid", "_chunk").agg(F.sum(F.col("clik_count").cast("bigint")).alias("_sum"))

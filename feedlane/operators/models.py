@@ -36,8 +36,20 @@ def with_vector(df: DataFrame, array_col: str = "features_array", out: str = "fe
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
-def _fit(estimator, train: DataFrame):
-    train = train.persist()
+#: Partitions of the training rows; a forest's samples depend on them, so the number is fixed.
+TRAIN_PARTITIONS = 16
+
+
+def _fit(estimator, train: DataFrame, order: str | None = None):
+    """Fit on cached ``label, features`` rows.
+
+    With ``order``, a unique column, the rows are dealt out and sorted by it: the model
+    then depends on the rows alone, not on how the input was split.
+    """
+    columns = [c for c in ("label", "features") if c in train.columns]
+    if order:
+        train = train.repartition(TRAIN_PARTITIONS, order).sortWithinPartitions(order)
+    train = train.select(*columns).persist()
     try:
         return estimator.fit(train)
     finally:
@@ -50,7 +62,7 @@ def train_decision_tree(train: DataFrame, max_depth: int = 5, max_bins: int = 32
 
 
 def train_forest(
-    train: DataFrame, num_trees: int = 3, max_depth: int = 4, max_bins: int = 32, seed: int = SEED
+    train: DataFrame, num_trees: int = 3, max_depth: int = 4, max_bins: int = 32, seed: int = SEED, order: str = "point_id"
 ) -> RandomForestClassificationModel:
     """Random forest: gini, square-root feature subsets per split, fixed seed."""
     forest = RandomForestClassifier(
@@ -61,7 +73,7 @@ def train_forest(
         featureSubsetStrategy="sqrt",
         seed=seed,
     )
-    return _fit(forest, train)
+    return _fit(forest, train, order)
 
 
 def train_boosted(train: DataFrame, rounds: int = 4, max_depth: int = 3, step: float = 0.1, seed: int = SEED):
@@ -74,9 +86,17 @@ def train_logistic(train: DataFrame, max_iter: int = 500, tol: float = 1e-10):
     return _fit(LogisticRegression(regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, tol=tol, fitIntercept=True), train)
 
 
-def train_kmeans(points: DataFrame, k: int = 3, max_iter: int = 10, seed: int = SEED):
-    """k-means (k-means|| initialisation) with a fixed seed."""
-    return _fit(KMeans(k=k, maxIter=max_iter, seed=seed), points)
+def train_kmeans(points: DataFrame, k: int = 3, max_iter: int = 10, seed: int = SEED, starts: int = 10):
+    """k-means (k-means|| initialisation): the cheapest of ``starts`` runs with seeds from ``seed`` on.
+
+    One run alone can end in a poor local optimum.
+    """
+    points = points.select("features").persist()
+    try:
+        models = [KMeans(k=k, maxIter=max_iter, seed=seed + i).fit(points) for i in range(starts)]
+        return min(models, key=lambda m: m.summary.trainingCost)
+    finally:
+        points.unpersist()
 
 
 def class_probability(probability_col: str = "probability", cls: int = 1):

@@ -99,15 +99,43 @@ def consumer_lag(messages: DataFrame, marks: DataFrame, group: str, topics: Sequ
     )
 
 
+def consumer_lag_all_groups(messages: DataFrame, marks: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Lag of every consumer group in ``marks`` behind the end of each partition of ``topics``.
+
+    A group without a saved position in a partition starts at its end: ``source`` is then
+    'end' and the lag 0. Groups and topic partitions are few, whatever the size of the log.
+    """
+    saved = (
+        marks.where(F.col("topic").isin(list(topics)))
+        .groupBy("group_id", *TOPIC_PARTITION)
+        .agg(F.max_by("from_offset", F.struct("saved_at", "from_offset")).alias("saved_offset"))
+    )
+    # One list of groups per partition row, then one row per group.
+    groups = marks.agg(F.collect_set("group_id").alias("groups"))
+    each = log_ends(messages, topics).join(F.broadcast(groups), how="left").withColumn("group_id", F.explode("groups"))
+    start = F.coalesce("saved_offset", "end_offset")
+    return each.join(saved, ["group_id", *TOPIC_PARTITION], "left").select(
+        "group_id",
+        *TOPIC_PARTITION,
+        start.alias("start_offset"),
+        "end_offset",
+        (F.col("end_offset") - start).alias("lag"),
+        F.when(F.col("saved_offset").isNotNull(), F.lit("saved")).otherwise(F.lit("end")).alias("source"),
+    )
+
+
 def replay_from(messages: DataFrame, starts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Messages at or after their partition's ``start_offset``, one row per position.
 
-    ``starts`` holds one row per topic partition, so it is broadcast; the log is filtered
-    where it is read and only then de-duplicated.
+    ``starts`` holds one row per topic partition. These few rows become a literal filter, so
+    the scan can skip all row groups that lie before the start positions.
     """
-    bounds = F.broadcast(starts.select(*TOPIC_PARTITION, "start_offset"))
-    kept = messages.join(bounds, TOPIC_PARTITION).where(F.col("offset") >= F.col("start_offset"))
-    return distinct_positions(kept, columns)
+    bounds = starts.select(*TOPIC_PARTITION, "start_offset").collect()
+    after = F.lit(False)
+    for b in bounds:
+        after = after | ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]) & (F.col("offset") >= b["start_offset"]))
+    least = min((b["start_offset"] for b in bounds), default=0)
+    return distinct_positions(messages.where((F.col("offset") >= least) & after), columns)
 
 
 def subscribe(messages: DataFrame, topics: Sequence[str], columns: Sequence[str] = ("key", "value")) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.operators import clicks as ops
-from feedlane.session import parallelism, work_dir
-from feedlane.sources.tables import read_table, schema_of, spread, table_path
+from feedlane.session import work_dir
+from feedlane.sources.tables import read_table, table_path
 from feedlane.streaming.click_totals import ClickStreamPaths, run_to_end
 from feedlane.streaming.kv_store import read_store
 
 OUTPUT_TOPIC = "click_totals_out"
+# Files in a micro-batch: a backfill of a long log runs in many batches of bounded size.
+FILES_PER_BATCH = 1000
 
 # Valid click messages, one row per log position (DuckDB).
 VALID_CLICKS_SQL = """
@@ -132,7 +134,7 @@ FROM ({CLICK_TOTALS_SQL})
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "click_messages"))
+    return read_table(spark, data_dir, "click_messages")
 
 
 def click_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,17 +159,10 @@ def _run_stream_paths(spark: SparkSession, data_dir: str, seeded: bool = False)
         ledger=f"{work}/ledger",
         seed=table_path(data_dir, "click_seed") if seeded else None,
     )
-    run_to_end(spark, paths, spread_to=_spread_for(spark, paths.source))
+    run_to_end(spark, paths, FILES_PER_BATCH)
     return paths
 
 
-def _spread_for(spark: SparkSession, source: str) -> int | None:
-    """Tasks to spread each micro-batch over when the source has fewer files than cores, else None."""
-    cores = parallelism(spark)
-    files = len(spark.read.schema(schema_of("click_messages")).parquet(source).inputFiles())
-    return cores if files < cores else None
-
-
 def _run_stream(spark: SparkSession, data_dir: str, seeded: bool = False) -> str:
     return _run_stream_paths(spark, data_dir, seeded).store
 

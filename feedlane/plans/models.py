@@ -9,7 +9,7 @@ from feedlane.operators import models as mops
 from feedlane.operators.features import split_label
 from feedlane.session import work_dir
 from feedlane.sources.libsvm import dense_features, labelled_points, rejected_lines
-from feedlane.sources.tables import read_table, spread
+from feedlane.sources.tables import read_table
 
 TWO_CLASS, TWO_CLASS_FEATURES = "two_class.svm", 12
 FIVE_CLASS, FIVE_CLASS_FEATURES = "five_class.svm", 6
@@ -82,7 +82,7 @@ SELECT * FROM r WHERE reason IS NOT NULL
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "svm_points"))
+    return read_table(spark, data_dir, "svm_points")
 
 
 def libsvm_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kmeans(spark: SparkSession, data_dir: str):
     data = points(spark, data_dir, FIVE_CLASS, FIVE_CLASS_FEATURES)
     model = mops.train_kmeans(data)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    centres = sorted(list(map(float, c)) for c in model.clusterCenters())
     return data, centres
 
 

@@ -42,6 +42,21 @@ SELECT r.topic, r."partition", r.start_offset, ends.end_offset, ends.end_offset
 FROM r JOIN ends USING (topic, "partition")
 """
 
+# Lag of every group; a group without a saved position starts at the end.
+CONSUMER_LAG_ALL_GROUPS_SQL = """
+WITH ends AS (
+  SELECT topic, "partition", MAX("offset") + 1 AS end_offset FROM click_messages
+  WHERE topic IN ('coupon_click', 'shop_click', 'banner_click') GROUP BY 1, 2
+), marks AS (
+  SELECT group_id, topic, "partition", arg_max(from_offset, (saved_at, from_offset)) AS saved_offset
+  FROM offset_marks GROUP BY 1, 2, 3
+), g AS (SELECT DISTINCT group_id FROM offset_marks)
+SELECT g.group_id, e.topic, e."partition", COALESCE(m.saved_offset, e.end_offset) AS start_offset, e.end_offset,
+       e.end_offset - COALESCE(m.saved_offset, e.end_offset) AS lag,
+       CASE WHEN m.saved_offset IS NULL THEN 'end' ELSE 'saved' END AS source
+FROM g CROSS JOIN ends e LEFT JOIN marks m ON m.group_id = g.group_id AND m.topic = e.topic AND m."partition" = e."partition"
+"""
+
 # Replay from the resolved start positions, start inclusive.
 MESSAGE_SCAN_SQL = f"""
 WITH r AS ({OFFSET_RESOLVE_SQL})
@@ -85,6 +100,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consumer_lag_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag of every consumer group behind the end of each click-topic partition."""
+    return ops.consumer_lag_all_groups(read_table(spark, data_dir, "click_messages"), read_table(spark, data_dir, "offset_marks"), CLICK_TOPICS)
+
+
 def message_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay of the click topics from the group's saved start positions."""
     messages = read_table(spark, data_dir, "click_messages")

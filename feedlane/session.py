@@ -49,14 +49,6 @@ def local_session(
     return spark
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Task slots of the cluster; the shuffle partition count when the context is not reachable."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

@@ -43,8 +43,8 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
             F.slice(tok, 2, F.greatest(F.size(tok) - 1, F.lit(0))),
             lambda t: F.struct(
                 F.regexp_extract(t, r"^([^:]*):", 1).alias("i"),
-                F.regexp_extract(t, r":(.*)$", 1).alias("v"),
-                t.rlike(r"^[^:]+:[^:]+$").alias("ok"),
+                F.regexp_extract(t, r"(?s):(.*)\z", 1).alias("v"),
+                t.rlike(r"^[^:]+:[^:]+\z").alias("ok"),
             ),
         ).alias("_feats"),
     )
@@ -52,11 +52,11 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     checks = parts.select(
         *keep,
         "_skipped",
-        F.col("_label").rlike("^" + DECIMAL + "$").alias("_label_ok"),
+        F.col("_label").rlike("^" + DECIMAL + r"\z").alias("_label_ok"),
         F.col("_label").try_cast("double").alias("_label_value"),
         F.forall(feats, lambda f: f["ok"]).alias("_well_formed"),
-        F.forall(feats, lambda f: f["i"].rlike(r"^[0-9]+$")).alias("_index_digits"),
-        F.forall(feats, lambda f: f["v"].rlike("^" + DECIMAL + "$")).alias("_value_ok"),
+        F.forall(feats, lambda f: f["i"].rlike(r"^[0-9]+\z")).alias("_index_digits"),
+        F.forall(feats, lambda f: f["v"].rlike("^" + DECIMAL + r"\z")).alias("_value_ok"),
         F.transform(feats, lambda f: f["i"].try_cast("int")).alias("_indices"),
         F.transform(feats, lambda f: f["v"].try_cast("double")).alias("_values"),
     )

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlane.session import parallelism
-
 # Column layouts of the project tables, as DDL.
 SCHEMAS: dict[str, str] = {
     "click_messages": "topic string, partition int, offset bigint, key string, value string, timestamp timestamp",
@@ -85,20 +83,3 @@ def stream_table(
         # "x.parquet" -> "x.parque[t]": the same single file, seen as a pattern.
         clean = clean[:-1] + "[" + clean[-1] + "]"
     return reader.parquet(clean)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input over at least ``min_partitions`` tasks (default: all cores).
-
-    A small table stored as one Parquet row group is read by a single task, which then
-    does all the per-row parsing alone. When the scan has fewer partitions than the
-    cluster has cores, rows are redistributed round-robin before CPU-heavy work; a large
-    input already has many splits and is returned unchanged, so this never adds a
-    shuffle at scale.
-    """
-    target = min_partitions or parallelism(df.sparkSession)
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # the partition count is not visible from this client; leave the plan as it is
-    return df if partitions >= target else df.repartition(target)

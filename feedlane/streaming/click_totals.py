@@ -38,7 +38,7 @@ STATE_STORES = {
     "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
 }
-SEED_TEXT = r"^-?[0-9]+$"
+SEED_TEXT = r"^-?[0-9]+\z"
 
 
 @dataclass
@@ -60,12 +60,9 @@ def parse_seed(seed: DataFrame) -> DataFrame:
 
 
 def _decoded_stream(
-    spark: SparkSession, paths: ClickStreamPaths, max_files_per_trigger: int | None, spread_to: int | None
+    spark: SparkSession, paths: ClickStreamPaths, max_files_per_trigger: int | None
 ) -> DataFrame:
     messages = stream_table(spark, paths.source, "click_messages", max_files_per_trigger).select(*POSITION, "value")
-    if spread_to:
-        # Few, large files give few input partitions; spread rows before parsing them.
-        messages = messages.repartition(spread_to)
     return decode_payloads(messages)
 
 
@@ -81,15 +78,11 @@ def start_totals(
     max_files_per_trigger: int | None = None,
     state_store: str | None = "rocksdb",
     query_name: str | None = None,
-    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Start the totals query. ``trigger`` is passed to ``DataStreamWriter.trigger``.
-
-    ``spread_to`` redistributes each micro-batch over that many tasks before decoding;
-    use it when the source delivers a few large files.
     """
     _use_state_store(spark, state_store)
-    decoded = _decoded_stream(spark, paths, max_files_per_trigger, spread_to)
+    decoded = _decoded_stream(spark, paths, max_files_per_trigger)
     clicks = (
         decoded.where(F.col("reason").isNull())
         .select(*POSITION, "emid", "clik_count")
@@ -121,13 +114,12 @@ def start_audit(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     state_store: str | None = "rocksdb",
-    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Start the audit query: per batch, save the offset ledger, then the rejected messages."""
     if not (paths.rejects and paths.ledger):
         raise ValueError("the audit query needs both a rejects and a ledger path")
     _use_state_store(spark, state_store)
-    distinct = _decoded_stream(spark, paths, max_files_per_trigger, spread_to).dropDuplicates(POSITION)
+    distinct = _decoded_stream(spark, paths, max_files_per_trigger).dropDuplicates(POSITION)
     rejects_path, ledger_path = paths.rejects.rstrip("/"), paths.ledger.rstrip("/")
 
     def audit(batch: DataFrame, batch_id: int) -> None:
@@ -155,12 +147,11 @@ def run_to_end(
     max_files_per_trigger: int | None = None,
     audit: bool = True,
     state_store: str | None = "rocksdb",
-    spread_to: int | None = None,
 ) -> None:
     """Process everything available now, in as many micro-batches as the limits give, then stop."""
-    queries = [start_totals(spark, paths, None, max_files_per_trigger, state_store, spread_to=spread_to)]
+    queries = [start_totals(spark, paths, None, max_files_per_trigger, state_store)]
     if audit:
-        queries.append(start_audit(spark, paths, None, max_files_per_trigger, state_store, spread_to=spread_to))
+        queries.append(start_audit(spark, paths, None, max_files_per_trigger, state_store))
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:

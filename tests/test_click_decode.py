@@ -25,6 +25,12 @@ CASES = [
     ('{"emid":"E1","clikCount":true}', None, None),
     ('{"emid":"E1","clikCount":null}', None, None),
     ('{"emid":"E1"}', None, None),
+    ('{"emid":"E1","clikCount":"5\\n"}', None, None),
+    ('{"emid":"E1","clikCount":"5"} junk', None, None),
+    ('{"emid":"E1","clikCount":"5"}]', None, None),
+    ('{"emid":"E1","clikCount":"5"},"end"', None, None),
+    ('{"emid":"E1","clikCount":"5"}{"emid":"E2","clikCount":"6"}', None, None),
+    (' {"emid":"E1","clikCount":"5"} \n', "E1", 5),
     ('{"Emid":"E1","clikCount":"1"}', None, None),
     ('{"emid":7,"clikCount":"1"}', None, None),
     ('{"emid":null,"clikCount":"1"}', None, None),
@@ -70,17 +76,10 @@ def test_last_running_total_is_the_member_total(spark):
     assert last == totals
 
 
-def test_hot_member_chunks_do_not_change_running_totals(spark):
-    path = data_dir("odd")
-    messages = spark.read.parquet(f"{path}/click_messages.parquet")
-    default = sorted(map(tuple, ops.running_totals(messages).collect()))
-    by_minute = ops.running_totals(messages, F.date_trunc("minute", F.col("timestamp")))
-    busy_by_minute = ops.running_totals(messages, ops.member_chunks(messages, min_rows=200))
-    too_many_busy = ops.running_totals(messages, ops.member_chunks(messages, min_rows=1, max_members=3))
-    assert ops.busy_keys(messages, 200, 100)
-    assert ops.busy_keys(messages, 1, 3) is None
-    for other in (by_minute, busy_by_minute, too_many_busy):
-        assert sorted(map(tuple, other.collect())) == default
+def test_time_chunks_do_not_change_running_totals(spark):
+    messages = spark.read.parquet(f"{data_dir('odd')}/click_messages.parquet")
+    by_minute, by_month = (sorted(map(tuple, ops.running_totals(messages, unit).collect())) for unit in ("minute", "month"))
+    assert by_minute == by_month
 
 
 def test_member_count_within_five_percent(spark):
@@ -90,11 +89,3 @@ def test_member_count_within_five_percent(spark):
     assert approx.keys() == exact.keys()
     for topic, n in exact.items():
         assert abs(approx[topic] - n) <= 0.05 * n
-
-
-def test_sampled_busy_keys_find_the_hot_member(spark):
-    path = data_dir("sf0.01")
-    messages = spark.read.parquet(f"{path}/click_messages.parquet")
-    exact = ops.busy_keys(messages, 1000, 100)
-    sampled = ops.busy_keys(messages, 2000, 100)
-    assert "E0000000001" in exact and "E0000000001" in sampled

@@ -51,6 +51,12 @@ def _cost(points: np.ndarray, centres: np.ndarray) -> float:
     return float(d.min(axis=1).sum())
 
 
+def test_models_do_not_depend_on_the_input_partitions(spark):
+    data = models.points(spark, data_dir(FOLDER), models.TWO_CLASS, models.TWO_CLASS_FEATURES)
+    forests = [mops.train_forest(data.repartition(n)).toDebugString.split("\n", 1)[1] for n in (1, 7)]
+    assert forests[0] == forests[1]
+
+
 def test_kmeans_cost_and_assignment(spark):
     path = data_dir(FOLDER)
     data = models.points(spark, path, models.FIVE_CLASS, models.FIVE_CLASS_FEATURES)

@@ -23,7 +23,8 @@ def test_click_jobs_read_only_the_columns_they_use(spark, capsys):
     assert "value" in schema and "timestamp" not in schema and "key" not in schema
 
 
-def test_start_positions_are_broadcast(spark, capsys):
+def test_start_positions_are_pushed_to_the_scan(spark, capsys):
     plan = _plan(offsets.message_scan(spark, data_dir("sf0.001")), capsys)
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(offset," in line for line in pushed)
+    assert "Join" not in plan

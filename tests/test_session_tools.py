@@ -1,10 +1,9 @@
-"""Session helpers, input spreading and the command-line runner."""
+"""Session helpers and the command-line runner."""
 
 from __future__ import annotations
 
 from feedlane.__main__ import JOBS, main
-from feedlane.session import checkpoint_root, parallelism, work_dir
-from feedlane.sources.tables import spread
+from feedlane.session import checkpoint_root, work_dir
 from tests.conftest import data_dir
 
 
@@ -14,15 +13,6 @@ def test_work_dirs_are_fresh_and_under_the_checkpoint_root(spark):
     assert first.startswith(checkpoint_root(spark)) and second.startswith(checkpoint_root(spark))
 
 
-def test_spread_only_small_inputs(spark):
-    cores = parallelism(spark)
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many) is many
-    assert sorted(r[0] for r in spread(one).collect()) == list(range(1000))
-
-
 def test_runner_lists_and_runs_jobs(spark, capsys):
     assert "feeds.map_rename" in JOBS and "clicks.click_totals" in JOBS
     assert all(callable(job) for job in JOBS.values())
