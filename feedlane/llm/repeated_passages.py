@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlane.llm.components import staged
@@ -74,16 +74,16 @@ def segments(df: DataFrame, length: int) -> DataFrame:
 
 
 def _with_bytes(df: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes of wanted segments (doc_id, first, last, shard, digest), read from their texts."""
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "shard", "digest")).alias("cuts"))
+    """The bytes of wanted segments (doc_id, first, last, shard, digest, kinds), read from their texts."""
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "shard", "digest", "kinds")).alias("cuts"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
-            rows = [(c["shard"], c["digest"], t[c["first"] : c["last"] + length]) for t, cuts in zip(texts, batch.column(1).to_pylist(), strict=True) for c in cuts]
-            shard, digest, part = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), pa.array(digest, pa.int64()), pa.array(part, pa.binary())], ["shard", "digest", "part"])
+            rows = [(c["shard"], c["digest"], t[c["first"] : c["last"] + length], c["kinds"]) for t, cuts in zip(texts, batch.column(1).to_pylist(), strict=True) for c in cuts]
+            columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.int64()), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in columns], ["shard", "digest", "part", "kinds"])
 
-    return df.join(lists, "doc_id").select("text", "cuts").mapInArrow(read, "shard long, digest long, part binary")
+    return df.join(lists, "doc_id").select("text", "cuts").mapInArrow(read, "shard long, digest long, part binary, kinds long")
 
 
 def _sort_shards(parts: DataFrame, length: int, block: int) -> DataFrame:
@@ -119,6 +119,33 @@ def _sort_shards(parts: DataFrame, length: int, block: int) -> DataFrame:
     return ordered.mapInArrow(sort, "shard long, digest long, a int, b int")
 
 
+def _match_strings(parts: DataFrame, length: int) -> DataFrame:
+    """The same ranges as :func:`_sort_shards`, for shards too large for one array.
+
+    At the edge of a passage that very many texts share, each text has a segment of its own
+    in one shard. Here every string of ``length`` bytes in such segments is a row, and its
+    hash is counted, so no task holds a shard. Equal strings lie equally far from the
+    shard's gram, so none occurs twice in one segment.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                some = batch.slice(i, 1000)
+                strings = [[xxhash.xxh3_64_intdigest(p[a : a + length]) for a in range(len(p) - length + 1)] for p in some.column(2).to_pylist()]
+                of = pa.array(np.repeat(np.arange(len(some)), [len(s) for s in strings]))
+                start = np.concatenate([np.arange(len(s), dtype=np.int32) for s in strings])
+                hashes = np.concatenate([np.array(s, np.uint64) for s in strings]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([some.column(0).take(of), some.column(1).take(of), pa.array(start), pa.array(hashes)], ["shard", "digest", "start", "string"])
+
+    strings = staged(parts.mapInArrow(split, "shard long, digest long, start int, string long"), "strings")
+    again = strings.groupBy("shard", "string").agg(F.count("*").alias("n")).filter("n > 1")
+    found = strings.join(again, ["shard", "string"], "left_semi")
+    place = F.row_number().over(Window.partitionBy("shard", "digest").orderBy("start"))
+    runs = found.withColumn("run", F.col("start") - place).groupBy("shard", "digest", "run")
+    return runs.agg(F.min("start").alias("a"), F.max("start").alias("b")).drop("run")
+
+
 def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400, block: int = 2 << 20) -> DataFrame:
     """Remove every byte that a repeated string of ``length`` bytes covers.
 
@@ -128,7 +155,9 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     crosses from one text into another. All strings are judged on the input.
 
     Equal segments become one before any sorting, so copies cost no more than a count, and
-    only segments that share a gram of 128 bytes with a different one are sorted.
+    only segments that share a gram of 128 bytes with a different one are sorted. A segment
+    has less than ``2 * length`` bytes; where more of them than fit into ``block`` bytes
+    share a gram, their strings are matched by hashes instead, with the same result.
 
     Null and empty texts have no bytes. Ids must be unique and not null. Other columns are
     ignored. An empty table gives an empty result.
@@ -140,10 +169,12 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     known = staged(distinct.join(shards, "shard").select("shard", "digest", "n", "kinds", "one.*"), "repeated-segments")
     # A segment with copies is repeated from end to end; the others need their shard's order.
     copies = known.filter("n > 1").select("shard", "digest", F.lit(0).alias("a"), (F.col("last") - F.col("first")).alias("b"))
-    several = known.filter("kinds > 1").select("doc_id", "first", "last", "shard", "digest")
-    sorted_runs = _sort_shards(_with_bytes(texts, several, length), length, block)
+    several = known.filter("kinds > 1").select("doc_id", "first", "last", "shard", "digest", "kinds")
+    parts = staged(_with_bytes(texts, several, length), "segment-bytes")
+    crowded = F.col("kinds") * 2 * length > block
+    matched = _match_strings(parts.filter(crowded), length).unionByName(_sort_shards(parts.filter(~crowded).drop("kinds"), length, block))
     single = known.filter("n = 1").select("shard", "digest")
-    runs = staged(copies.unionByName(sorted_runs.join(single, ["shard", "digest"], "left_semi")), "repeated-runs")
+    runs = staged(copies.unionByName(matched.join(single, ["shard", "digest"], "left_semi")), "repeated-runs")
     spans = cut.join(runs, ["shard", "digest"]).select("doc_id", (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b") + length).alias("b"))
     return _cut_out(texts, spans.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
 
@@ -167,4 +198,3 @@ def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.join(spans, "doc_id", "left").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-

@@ -68,18 +68,19 @@ def test_suffix_arrays_equal_sorting():
 def test_repeats_equal_counting_all_strings(documents, empty):
     texts = {r["doc_id"]: (r["text"] or "").encode() for r in documents.collect()}
     seen = Counter(t[i : i + 400] for t in texts.values() for i in range(len(t) - 399))
-    got = {r["doc_id"]: r for r in remove_repeats(documents, block=5000).collect()}
-    assert set(got) == set(texts)
-    for key, t in texts.items():
-        gone = bytearray(len(t))
-        for i in range(len(t) - 399):
-            if seen[t[i : i + 400]] > 1:
-                gone[i : i + 400] = b"\1" * 400
-        row = got[key]
-        assert (row["n_bytes"], row["n_removed"]) == (len(t), sum(gone))
-        assert bytes(row["kept"]) == bytes(b for b, g in zip(t, gone, strict=True) if not g)
-        assert row["n_spans"] == (b"\0" + gone).count(b"\0\1")
-    assert sum(r["n_removed"] > 0 for r in got.values()) > 5
+    for block in (1, 5000, 1 << 20):  # all strings hashed, some arrays, arrays alone
+        got = {r["doc_id"]: r for r in remove_repeats(documents, block=block).collect()}
+        assert set(got) == set(texts)
+        for key, t in texts.items():
+            gone = bytearray(len(t))
+            for i in range(len(t) - 399):
+                if seen[t[i : i + 400]] > 1:
+                    gone[i : i + 400] = b"\1" * 400
+            row = got[key]
+            assert (row["n_bytes"], row["n_removed"]) == (len(t), sum(gone))
+            assert bytes(row["kept"]) == bytes(b for b, g in zip(t, gone, strict=True) if not g)
+            assert row["n_spans"] == (b"\0" + gone).count(b"\0\1")
+        assert sum(r["n_removed"] > 0 for r in got.values()) > 5
     assert remove_repeats(empty).count() == 0
 
 
