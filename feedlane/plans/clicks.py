@@ -168,7 +168,7 @@ def _run_stream(spark: SparkSession, data_dir: str, seeded: bool = False) -> str
 
 
 def click_stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offset ledger saved by the audit stream before each micro-batch is processed.
+    """Offset ledger saved by the stream before each micro-batch is processed.
 
     One row per micro-batch and topic partition: where that batch's reading began
     (``from_offset``), ended (``until_offset``, exclusive) and how many distinct messages
@@ -199,7 +199,7 @@ def click_totals_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine table written by the audit stream: each undecodable log position once, with a reason."""
+    """Quarantine table written by the stream: each undecodable log position once, with a reason."""
     paths = _run_stream_paths(spark, data_dir)
     rejects = spark.read.schema(
         "topic string, partition int, offset bigint, value string, reason string, batch_id bigint"

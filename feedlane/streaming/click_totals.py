@@ -1,27 +1,25 @@
 """The click-total stream: all-time click total per member, updated every micro-batch.
 
-Two streaming queries read the same message log (a folder that Parquet files land in, or
-one Parquet dataset):
-
-* **totals** -- decode each payload, drop rejected messages, de-duplicate log positions,
-  add an optional seed snapshot, and keep a running sum per emid in Spark's state store
-  (update mode). Each micro-batch writes the members whose totals changed to the
-  key-value store (:mod:`feedlane.streaming.kv_store`). Source position, de-duplication
-  state and totals live in one checkpoint, so a restart resumes exactly where the last
-  committed batch ended and a replayed batch rewrites its own store folder.
-* **audit** -- de-duplicates positions too and, per micro-batch, first saves the offset
-  ledger of what the batch read (topic, partition, from/until offset, message count),
-  then quarantines the batch's undecodable messages with a reason. Bad messages never
-  fail either query.
-
-State size: the de-duplication state holds one key per distinct log position and the
-totals state one row per member. Both live in the state store named by
-``state_store`` (RocksDB by default), which keeps them on local disk per partition and
-snapshots them into the checkpoint, so they can outgrow executor memory.
+One streaming query reads the message log, decodes each payload and drops log positions that
+it has seen before. Then each micro-batch, in this order,
+
+1. saves the offset ledger of what it read (topic, partition, from/until offset, count),
+2. quarantines its undecodable messages with a reason,
+3. adds its clicks to the members' earlier totals and writes the changed totals to the
+   key-value store (:mod:`feedlane.streaming.kv_store`),
+4. hands the changed totals to a sink function, if there is one.
+
+Earlier totals are those that earlier batches stored. A batch that is replayed after a
+failure therefore starts from the same totals and rewrites the same folders, wherever it
+stopped before.
+
+The de-duplication state holds one key per distinct log position. Set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider to keep it off the heap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +30,14 @@ from feedlane.functions.clicks import decode_payloads
 from feedlane.operators.clicks import POSITION
 from feedlane.operators.offsets import batch_ledger
 from feedlane.sources.tables import stream_table
-from feedlane.streaming.kv_store import write_batch
+from feedlane.streaming.kv_store import read_store, write_batch
 
-STATE_STORES = {
-    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
-}
 SEED_TEXT = r"^-?[0-9]+\z"
 
 
 @dataclass
 class ClickStreamPaths:
-    """Where the stream reads from and writes to."""
+    """Where the stream reads from and writes to; ledger, rejects and seed can be left out."""
 
     source: str
     store: str
@@ -59,103 +53,70 @@ def parse_seed(seed: DataFrame) -> DataFrame:
     return seed.select("emid", F.coalesce(amount, F.lit(0).cast("bigint")).alias("amount"))
 
 
-def _decoded_stream(
-    spark: SparkSession, paths: ClickStreamPaths, max_files_per_trigger: int | None
-) -> DataFrame:
-    messages = stream_table(spark, paths.source, "click_messages", max_files_per_trigger).select(*POSITION, "value")
-    return decode_payloads(messages)
-
-
-def _use_state_store(spark: SparkSession, state_store: str | None) -> None:
-    if state_store:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORES.get(state_store, state_store))
-
-
 def start_totals(
     spark: SparkSession,
     paths: ClickStreamPaths,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    state_store: str | None = "rocksdb",
-    query_name: str | None = None,
+    messages: DataFrame | None = None,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the totals query. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+    """Start the stream. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+    ``messages`` is any streaming DataFrame with the columns topic, partition, offset and
+    value, such as a Kafka source; by default, the Parquet files in ``paths.source``.
+    ``sink`` gets the changed totals (key, value) of each batch and the batch id. After a
+    failure it gets the same rows under the same id again.
     """
-    _use_state_store(spark, state_store)
-    decoded = _decoded_stream(spark, paths, max_files_per_trigger)
-    clicks = (
-        decoded.where(F.col("reason").isNull())
-        .select(*POSITION, "emid", "clik_count")
-        .dropDuplicates(POSITION)
-        .select("emid", F.col("clik_count").cast("bigint").alias("amount"))
-    )
+    if messages is None:
+        messages = stream_table(spark, paths.source, "click_messages", max_files_per_trigger)
+    read = decode_payloads(messages.select(*POSITION, "value")).dropDuplicates(POSITION)
+    read = read.select(*POSITION, "value", "reason", "emid", F.col("clik_count").cast("bigint").alias("amount"), F.lit(False).alias("seeded"))
     if paths.seed:
-        clicks = clicks.unionByName(parse_seed(stream_table(spark, paths.seed, "click_seed")))
-    totals = clicks.groupBy("emid").agg(F.sum("amount").alias("total"))
-    store = paths.store
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.col("emid").alias("key"), F.col("total").alias("value")), store, batch_id)
-
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write_updates)
-        .option("checkpointLocation", f"{paths.checkpoint.rstrip('/')}/totals")
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start()
+        seed = parse_seed(stream_table(spark, paths.seed, "click_seed")).withColumn("seeded", F.lit(True))
+        read = read.unionByName(seed, allowMissingColumns=True)
 
-
-def start_audit(
-    spark: SparkSession,
-    paths: ClickStreamPaths,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-    state_store: str | None = "rocksdb",
-) -> StreamingQuery:
-    """Start the audit query: per batch, save the offset ledger, then the rejected messages."""
-    if not (paths.rejects and paths.ledger):
-        raise ValueError("the audit query needs both a rejects and a ledger path")
-    _use_state_store(spark, state_store)
-    distinct = _decoded_stream(spark, paths, max_files_per_trigger).dropDuplicates(POSITION)
-    rejects_path, ledger_path = paths.rejects.rstrip("/"), paths.ledger.rstrip("/")
-
-    def audit(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch_ledger(batch).write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")
-            batch.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason").write.mode(
-                "overwrite"
-            ).parquet(f"{rejects_path}/batch_id={batch_id}")
+            logged = batch.where(~F.col("seeded"))
+            if paths.ledger:
+                batch_ledger(logged).write.mode("overwrite").parquet(f"{paths.ledger.rstrip('/')}/batch_id={batch_id}")
+            if paths.rejects:
+                rejects = logged.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
+                rejects.write.mode("overwrite").parquet(f"{paths.rejects.rstrip('/')}/batch_id={batch_id}")
+            write_batch(_new_totals(batch, paths.store, batch_id), paths.store, batch_id)
         finally:
             batch.unpersist()
+        if sink:
+            changed = batch.sparkSession.read.schema("key string, value string")
+            sink(changed.parquet(f"{paths.store.rstrip('/')}/batch_id={batch_id}"), batch_id)
 
     return (
-        distinct.writeStream.outputMode("append")
-        .foreachBatch(audit)
-        .option("checkpointLocation", f"{paths.checkpoint.rstrip('/')}/audit")
+        read.writeStream.outputMode("append")
+        .foreachBatch(process)
+        .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def run_to_end(
-    spark: SparkSession,
-    paths: ClickStreamPaths,
-    max_files_per_trigger: int | None = None,
-    audit: bool = True,
-    state_store: str | None = "rocksdb",
-) -> None:
+def _new_totals(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """Totals (key, value) of the members in this batch, on top of what earlier batches stored."""
+    totals = batch.where(F.col("reason").isNull()).groupBy(F.col("emid").alias("key")).agg(F.sum("amount").alias("value"))
+    if batch_id == 0:
+        return totals
+    earlier = read_store(batch.sparkSession, store, before=batch_id).withColumnRenamed("value", "earlier")
+    value = F.col("value") + F.coalesce(F.col("earlier").cast("bigint"), F.lit(0))
+    return totals.join(earlier, "key", "left").select("key", value.alias("value"))
+
+
+def run_to_end(spark: SparkSession, paths: ClickStreamPaths, max_files_per_trigger: int | None = None) -> None:
     """Process everything available now, in as many micro-batches as the limits give, then stop."""
-    queries = [start_totals(spark, paths, None, max_files_per_trigger, state_store)]
-    if audit:
-        queries.append(start_audit(spark, paths, None, max_files_per_trigger, state_store))
-    for query in queries:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    query = start_totals(spark, paths, None, max_files_per_trigger)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def stop_after_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 600.0) -> int:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 STORE_SCHEMA = "key string, value string, batch_id bigint"
 SNAPSHOTS = "_snapshots"
+COMPLETE = "_complete"
 
 
 def write_batch(updates: DataFrame, store_path: str, batch_id: int) -> None:
@@ -29,32 +30,33 @@ def write_batch(updates: DataFrame, store_path: str, batch_id: int) -> None:
     )
 
 
-def _latest_snapshot(spark: SparkSession, store_path: str) -> int | None:
-    """Highest ``upto`` among committed snapshots, or None when there is none.
-
-    A snapshot's files only appear when its write job commits, so a listed snapshot is
-    complete.
-    """
+def _latest_snapshot(spark: SparkSession, store_path: str, before: int | None) -> int | None:
+    """Highest ``upto`` (below ``before``) among complete snapshots, or None when there is none."""
     try:
-        snapshots = spark.read.schema(f"{STORE_SCHEMA}, upto bigint").parquet(f"{store_path.rstrip('/')}/{SNAPSHOTS}")
-        return snapshots.agg(F.max("upto")).first()[0]
+        complete = spark.read.schema("upto bigint").parquet(f"{store_path}/{COMPLETE}")
+        return complete.where(F.lit(True) if before is None else F.col("upto") < before).agg(F.max("upto")).first()[0]
     except AnalysisException:
         return None
 
 
-def _entries(spark: SparkSession, store_path: str) -> DataFrame:
+def _entries(spark: SparkSession, store_path: str, before: int | None = None) -> DataFrame:
     store_path = store_path.rstrip("/")
     batches = spark.read.schema(STORE_SCHEMA).option("basePath", store_path).parquet(store_path)
-    upto = _latest_snapshot(spark, store_path)
+    if before is not None:
+        batches = batches.where(F.col("batch_id") < before)
+    upto = _latest_snapshot(spark, store_path, before)
     if upto is None:
         return batches
     snapshot = spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/{SNAPSHOTS}/upto={upto}")
     return snapshot.unionByName(batches.where(F.col("batch_id") > F.lit(upto)))
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """Current store contents: one ``(key, value)`` per key, from its latest write."""
-    return _entries(spark, store_path).groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+def read_store(spark: SparkSession, store_path: str, before: int | None = None) -> DataFrame:
+    """Store contents: one ``(key, value)`` per key, from its latest write.
+
+    With ``before``, only writes of batches below that id count.
+    """
+    return _entries(spark, store_path, before).groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
 def compact(spark: SparkSession, store_path: str, upto_batch: int) -> str:
@@ -70,4 +72,6 @@ def compact(spark: SparkSession, store_path: str, upto_batch: int) -> str:
     )
     target = f"{store_path}/{SNAPSHOTS}/upto={int(upto_batch)}"
     latest.write.mode("overwrite").parquet(target)
+    # Readers use a snapshot only once it is listed here, so never a half-written one.
+    spark.range(int(upto_batch), int(upto_batch) + 1).toDF("upto").write.mode("append").parquet(f"{store_path}/{COMPLETE}")
     return target

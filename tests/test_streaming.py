@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedlane.operators.clicks import click_totals
@@ -44,6 +46,30 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert rejected.select("topic", "partition", "offset").distinct().count() == rejected.count()
 
 
+def test_own_source_and_sink_survive_a_failed_batch(spark):
+    log = spark.read.parquet(os.path.join(data_dir("odd"), "click_messages.parquet"))
+    want = {r["emid"]: r["total"] for r in click_totals(log).collect()}
+    work = work_dir(spark, "test-sink")
+    _land(spark, log, f"{work}/landing", range(4))
+    paths = ClickStreamPaths(source="", store=f"{work}/store", checkpoint=f"{work}/ck", ledger=f"{work}/ledger")
+    sent, calls = {}, []
+
+    def sink(changed, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("the outside store is down")
+        sent.update((r["key"], int(r["value"])) for r in changed.collect())
+
+    def run():
+        messages = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing")
+        start_totals(spark, paths, messages=messages, sink=sink).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert calls[1] == calls[2] and sent == _store_totals(spark, paths.store) == want
+
+
 def test_replayed_batch_leaves_store_unchanged(spark):
     work = work_dir(spark, "test-kv")
     updates = spark.createDataFrame([("a", "1"), ("b", "2")], "key string, value string")
@@ -66,7 +92,7 @@ def test_seed_totals_above_32_bits(spark):
         "topic string, partition int, offset bigint, key string, value string",
     ).withColumn("timestamp", F.current_timestamp()).write.parquet(f"{work}/log")
     paths = ClickStreamPaths(source=f"{work}/log", store=f"{work}/store", checkpoint=f"{work}/ck", seed=f"{work}/seed")
-    run_to_end(spark, paths, audit=False)
+    run_to_end(spark, paths)
     assert _store_totals(spark, paths.store) == {"E1": 3000000000 + 2147483647, "E2": 4, "E3": -7}
 
 
