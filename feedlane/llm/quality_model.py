@@ -84,15 +84,21 @@ class QualityModel:
         return 1 / (1 + F.exp(F.least(F.lit(700.0), density(0) - density(1))))
 
 
-def fit_quality_model(df: DataFrame, text: str = "text", label: str = "quality", shrinkage: float = 0.1, pooling: float = 0.1) -> QualityModel:
+def fit_quality_model(df: DataFrame, text: str = "text", label: str = "quality", shrinkage: float = 0.1, pooling: float = 0.1, labels: DataFrame | None = None, key: str = "doc_id") -> QualityModel:
     """Fit both classes on all labelled rows (label 0 or 1; others are left out).
 
     Each class covariance is drawn towards the pooled one by ``pooling`` and towards its own
     diagonal by ``shrinkage``, so small or uniform classes stay invertible. Spark sums counts,
     features and their products; only these sums reach the driver. A ``ValueError`` is
-    raised when a class has no row.
+    raised when a class has no row. Labels in a table of their own, ``labels``, are joined by
+    ``key`` to the features, so no text is shuffled.
     """
-    rows = df.filter(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("_y"), _features(F.col(text)).alias("_x"))
+    if labels is None:
+        rows = df.filter(F.col(label).isin(0, 1)).select(F.col(label).alias("_y"), _features(F.col(text)).alias("_x"))
+    else:
+        known = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).alias("_y"))
+        rows = df.select(F.col(key).alias("_key"), _features(F.col(text)).alias("_x")).join(known, "_key")
+    rows = rows.withColumn("_y", F.col("_y").cast("int"))
     size, x = N_FEATURES, F.col("_x")
     sums = [F.sum(x[i]).alias(f"s{i}") for i in range(size)] + [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(size) for j in range(i + 1)]
     found = {r["_y"]: r for r in rows.groupBy("_y").agg(F.count("*").alias("n"), *sums).collect()}

@@ -32,8 +32,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from labels outside the held-out fold."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit_quality_model(documents.filter("not held_out").join(labels, "doc_id"))
+    model = fit_quality_model(documents.filter("not held_out"), labels=read_table(spark, data_dir, "labels"))
     return score_quality(documents, model).select("doc_id", "held_out", "score", "predicted")
 
 
