@@ -17,7 +17,7 @@ from feedlane.llm.decontamination import decontaminate
 from feedlane.llm.language import UNDETERMINED, fit_language_model, predict_language
 from feedlane.llm.near_duplicates import near_duplicates
 from feedlane.llm.packing import pack
-from feedlane.llm.repeated_passages import remove_repeats
+from feedlane.llm.repeated_passages import remove_repeated_words
 from feedlane.sources.tables import read_table
 
 #: A text whose best language is less likely than this is no running text in any of them.
@@ -37,14 +37,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur elsewhere; documents with nothing left go.
-
-    Where a cut splits a character of several bytes, the rest of that character goes too.
-    """
-    changed = remove_repeats(docs).filter("n_removed > 0").select("doc_id", "kept")
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = docs.join(changed, "doc_id", "left").withColumn("text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(rest))
-    cut = cut.filter(F.col("kept").isNull() | (F.col("text") != ""))
+    """Cut passages of more than 50 words that occur elsewhere; documents with nothing left go."""
+    changed = remove_repeated_words(docs, words=51).filter("n_removed > 0").select("doc_id", F.col("kept").cast("string").alias("kept"))
+    cut = docs.join(changed, "doc_id", "left").filter(F.col("kept").isNull() | F.col("kept").rlike("\\S")).withColumn("text", F.coalesce("kept", "text"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -7,7 +7,8 @@ so equal stretches always meet in the same shard, whatever surrounds them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,19 @@ from pyspark.sql import functions as F
 
 from feedlane.llm.components import staged
 from feedlane.llm.suffix_array import repeated_starts
-from feedlane.llm.texts import mix, text_slices
+from feedlane.llm.texts import SPACES, mix, row_starts, text_slices, word_hashes
 
 #: Bytes under one hash. A longer hash is shared by fewer unrelated passages.
 GRAM = 128
 
+#: A word: what stands between white space, and each kana or ideograph by itself.
+WORD = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|(?:[^%s\xe3-\xe9]|[\xe3-\xe9](?![\x80-\xbf]{2}))+" % SPACES)
+_IDEOGRAPH = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}")
+_TABLE = bytes(32 if b in SPACES else b for b in range(256))
+
+Span = tuple[int, int]
+Encoder = Callable[[list[bytes]], list[bytes]]
+
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position on (the end is padded with zeros)."""
@@ -60,11 +69,12 @@ def cut_segments(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
     return text, starts[heads] - begin, last - begin, hashes[anchor[heads]].view(np.int64)
 
 
-def segments(df: DataFrame, length: int) -> DataFrame:
+def segments(df: DataFrame, length: int, encode: Encoder = list) -> DataFrame:
     """One row per segment of each text, with a digest of its bytes instead of them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
+            texts = encode(texts)
             text, first, last, key = cut_segments(texts, length)
             digest = np.array([xxhash.xxh3_64_intdigest(texts[t][a : b + length]) for t, a, b in zip(text, first, last, strict=True)], np.uint64).view(np.int64)
             arrays = [batch.column(0).take(pa.array(text)), *map(pa.array, (first.astype(np.int32), last.astype(np.int32), key, digest))]
@@ -73,13 +83,13 @@ def segments(df: DataFrame, length: int) -> DataFrame:
     return df.mapInArrow(cut, f"doc_id {df.schema['doc_id'].dataType.simpleString()}, first int, last int, shard long, digest long")
 
 
-def _with_bytes(df: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def _with_bytes(df: DataFrame, wanted: DataFrame, length: int, encode: Encoder) -> DataFrame:
     """The bytes of wanted segments (doc_id, first, last, shard, digest, kinds), read from their texts."""
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "shard", "digest", "kinds")).alias("cuts"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
-            rows = [(c["shard"], c["digest"], t[c["first"] : c["last"] + length], c["kinds"]) for t, cuts in zip(texts, batch.column(1).to_pylist(), strict=True) for c in cuts]
+            rows = [(c["shard"], c["digest"], t[c["first"] : c["last"] + length], c["kinds"]) for t, cuts in zip(encode(texts), batch.column(1).to_pylist(), strict=True) for c in cuts]
             columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.int64()), strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in columns], ["shard", "digest", "part", "kinds"])
 
@@ -163,29 +173,63 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     ignored. An empty table gives an empty result.
     """
     texts = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    cut = staged(segments(texts, length), "segments")
+    return _cut_out(texts, repeated_spans(texts, length, block))
+
+
+def remove_repeated_words(df: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 51, block: int = 2 << 20) -> DataFrame:
+    """Remove every passage of ``words`` words or more that also starts anywhere else.
+
+    Returns the columns of :func:`remove_repeats`, and judges texts as it does, but by
+    :data:`WORD` and not by byte: how long the words are and which white space parts them
+    doesn't count, and only whole words go. ``words`` is 17 at least.
+    """
+    texts = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _cut_out(texts, repeated_spans(texts, 8 * words, block, _words_as_numbers), _word_spans)
+
+
+def _words_as_numbers(texts: list[bytes]) -> list[bytes]:
+    """The same texts with a hash of eight bytes in place of each word."""
+    hashes, counts = word_hashes([_IDEOGRAPH.sub(rb" \g<0> ", t) for t in texts], _TABLE)
+    ends = row_starts(counts)
+    return [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+
+def _word_spans(text: bytes, spans: list[Span]) -> list[Span]:
+    """Where the words lie in ``text`` whose hashes the spans cover whole."""
+    places = [m.span() for m in WORD.finditer(text)] if spans else []
+    return [(places[-(-a // 8)][0], places[b // 8 - 1][1]) for a, b in spans]
+
+
+def repeated_spans(texts: DataFrame, length: int, block: int, encode: Encoder = list) -> DataFrame:
+    """The byte ranges (``spans``) of each ``doc_id`` that repeated strings of ``length`` bytes cover; they can overlap.
+
+    Texts are compared, and ranges counted, in the form that ``encode`` gives them.
+    """
+    cut = staged(segments(texts, length, encode), "segments")
     distinct = cut.groupBy("shard", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
     shards = distinct.groupBy("shard").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).filter("all > 1")
     known = staged(distinct.join(shards, "shard").select("shard", "digest", "n", "kinds", "one.*"), "repeated-segments")
     # A segment with copies is repeated from end to end; the others need their shard's order.
     copies = known.filter("n > 1").select("shard", "digest", F.lit(0).alias("a"), (F.col("last") - F.col("first")).alias("b"))
     several = known.filter("kinds > 1").select("doc_id", "first", "last", "shard", "digest", "kinds")
-    parts = staged(_with_bytes(texts, several, length), "segment-bytes")
+    parts = staged(_with_bytes(texts, several, length, encode), "segment-bytes")
     crowded = F.col("kinds") * 2 * length > block
     matched = _match_strings(parts.filter(crowded), length).unionByName(_sort_shards(parts.filter(~crowded).drop("kinds"), length, block))
     single = known.filter("n = 1").select("shard", "digest")
     runs = staged(copies.unionByName(matched.join(single, ["shard", "digest"], "left_semi")), "repeated-runs")
     spans = cut.join(runs, ["shard", "digest"]).select("doc_id", (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b") + length).alias("b"))
-    return _cut_out(texts, spans.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+
 
+def _cut_out(texts: DataFrame, spans: DataFrame, places: Callable[[bytes, list[Span]], list[Span]] = lambda _, spans: spans) -> DataFrame:
+    """Texts without their spans, which ``places`` turns into byte ranges of the text."""
 
-def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, values in text_slices(batches, "text"):
             rows = []
             for t, found in zip(values, batch.column(2).to_pylist(), strict=True):
                 kept, at, n = [], 0, 0
-                for a, b in sorted((s["a"], s["b"]) for s in found or ()):
+                for a, b in sorted(places(t, [(s["a"], s["b"]) for s in found or ()])):
                     if a > at or not n:
                         kept.append(t[at:a])
                         n += 1

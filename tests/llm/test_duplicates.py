@@ -7,11 +7,13 @@ from collections import Counter
 
 import numpy as np
 
+from corpus_pipeline import drop_repeated_passages
 from feedlane.llm.components import connected_components
 from feedlane.llm.decontamination import decontaminate, words_of
 from feedlane.llm.near_duplicates import near_duplicates, super_min_hash
-from feedlane.llm.repeated_passages import remove_repeats
+from feedlane.llm.repeated_passages import WORD, remove_repeated_words, remove_repeats
 from feedlane.llm.suffix_array import permuted_common_prefixes, repeated_starts, suffix_array
+from tests.llm.conftest import prose
 
 
 def test_components(spark):
@@ -84,6 +86,31 @@ def test_repeats_equal_counting_all_strings(documents, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_repeated_words_equal_counting_all_windows(documents, empty):
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in documents.collect()}
+    words = {key: WORD.findall(t) for key, t in texts.items()}
+    seen = Counter(tuple(w[i : i + 51]) for w in words.values() for i in range(len(w) - 50))
+    for block in (1, 1 << 20):
+        got = {r["doc_id"]: r for r in remove_repeated_words(documents, block=block).collect()}
+        assert set(got) == set(texts)
+        for key, w in words.items():
+            gone = {i + k for i in range(len(w) - 50) if seen[tuple(w[i : i + 51])] > 1 for k in range(51)}
+            assert WORD.findall(bytes(got[key]["kept"])) == [x for i, x in enumerate(w) if i not in gone]
+            assert got[key]["n_removed"] == len(texts[key]) - len(got[key]["kept"])
+        assert sum(r["n_removed"] > 0 for r in got.values()) > 5
+    assert remove_repeated_words(empty).count() == 0
+
+
+def test_pipeline_cuts_passages_of_more_than_50_words(spark):
+    # Made-up words; both passages are shorter than 400 bytes.
+    long, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("é", 51), ("b", 50)))
+    rest = [prose(80, 900 + i).strip() for i in range(4)]
+    rows = [(0, f"{rest[0]}\n{long}\n{rest[1]}"), (1, f"{rest[2]} {long}"), (2, f"{rest[3]}\n{short}"), (3, short), (4, long + "\n"), (5, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: f"{rest[0]}\n\n{rest[1]}", 1: rest[2] + " ", 2: rows[2][1], 3: short, 5: None}
+
+
 def test_decontamination_equals_brute_force(spark, documents, empty):
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}
     long = next(t for t in texts.values() if t and len(t) > 9000).split()
