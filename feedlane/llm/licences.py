@@ -53,34 +53,42 @@ EQUIVALENT = (
     ("\\blicense (?=[0-9])", ""),
     ("\\b([0-9]) 0\\b", "$1"),
     ("\\bsub license\\b", "sublicense"),
-    ("\\b(?:the|a|an|international) ", ""),
+    ("\\b(?:the|a|an|international)(?: |$)", ""),
 )
 
-#: Equivalent spellings count in lines with one of these words; all others are plain prose.
+#: Equivalent spellings count in statements with one of these words; all others are plain prose.
 STATING = ("licen", " under ", "software")
 
+#: Lines that state a copyright ("Copyright (c) 2020 ...") or reserve all rights.
+COPYRIGHT = "(?m)^ ?(?:(?:c )?copyright (?:c |[0-9]|yyyy).*|all rights reserved ?)$"
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form: equal for all spellings of one licence statement.
 
-    Case, punctuation and white space don't count, equivalent spellings become one, and
-    lines that state a copyright ("Copyright (c) 2020 ...") or hold no word are left out.
-    """
-    plain = F.split(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}\\n]+", " "), "\n")
+def _unified(text: Column) -> Column:
+    """One spelling for all of :data:`EQUIVALENT`, and single spaces in place of line ends."""
+    joined = F.regexp_replace(text, "[ \n]+", " ")
+    return F.trim(reduce(lambda value, pair: F.regexp_replace(value, *map(F.lit, pair)), EQUIVALENT, joined))
 
-    def unified(line: Column) -> Column:
-        stated = reduce(lambda p, word: p | line.contains(word), STATING[1:], line.contains(STATING[0]))
-        same = reduce(lambda value, pair: F.regexp_replace(value, *map(F.lit, pair)), EQUIVALENT, line)
-        return F.trim(F.when(line.rlike("^ ?(?:c )?copyright (?:c |[0-9])"), "").when(stated, same).otherwise(line))
 
-    return F.array_remove(F.transform(plain, unified), "")
+def _statement(text: Column) -> Column:
+    stated = reduce(lambda p, word: p | text.contains(word), STATING[1:], text.contains(STATING[0]))
+    return F.when(stated, _unified(text)).otherwise(F.trim(text))
 
 
 def _digests(text: Column) -> Column:
-    """Digests of the whole text (first) and of each of its lines."""
-    # The array around the lines lets both uses share one computation.
-    both = F.transform(F.array(canonical_lines(text)), lambda x: F.concat(F.array(F.md5(F.array_join(x, " "))), F.transform(x, F.md5)))
-    return F.get(both, F.lit(0))
+    """Digests of the whole text (first) and of each of its lines, in canonical form.
+
+    That form is equal for all spellings of one licence: case, punctuation, white space and
+    the places of line ends don't count, equivalent spellings become one, and copyright
+    lines are left out.
+    """
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}\n]+", " "), COPYRIGHT, "")
+
+    def both(plain: Column) -> Column:
+        lines = F.array_remove(F.transform(F.split(plain, "\n"), _statement), "")
+        return F.concat(F.array(F.md5(_unified(plain))), F.transform(lines, F.md5))
+
+    # The array around the plain text lets both uses share one computation.
+    return F.get(F.transform(F.array(plain), both), F.lit(0))
 
 
 def scan_licences(df: DataFrame, licences: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

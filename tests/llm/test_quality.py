@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -47,6 +48,14 @@ def test_licence_spellings(spark, empty):
     assert scan_licences(empty).count() == 0
 
 
+def test_wrapped_licences_are_found(spark):
+    full = {name: text for name, text in KNOWN if len(text) > 500}
+    rows = [(f"{name} {width}", "Copyright (c) 2020 Somebody\nAll rights reserved.\n\n" + "\n\n".join(textwrap.fill(p, width) for p in text.split("\n")))
+            for name, text in full.items() for width in range(60, 81)]
+    got = {r["doc_id"]: r["text_licence"] for r in scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {key: key.split(" ")[0] for key, _ in rows}
+
+
 def test_language_accuracy_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
