@@ -6,6 +6,7 @@ import os
 import re
 import textwrap
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 
@@ -56,6 +57,29 @@ def test_wrapped_licences_are_found(spark):
     assert got == {key: key.split(" ")[0] for key, _ in rows}
 
 
+def test_own_licence_tables(spark):
+    own = spark.createDataFrame([("X", "Do with the thing what you like.")], "licence string, text string")
+    rows = [(1, "Some text.\nDo with the thing what you like!"), (2, "Do with the\nthing what you like"), (3, "Do with it what you like")]
+    got = {r["doc_id"]: (r["text_licence"], r["n_statements"]) for r in scan_licences(spark.createDataFrame(rows, "doc_id int, text string"), own).collect()}
+    assert got == {1: (None, 1), 2: ("X", 0), 3: (None, 0)}
+
+
+def test_full_texts_and_file_headers_are_known(spark):
+    folder = files("feedlane.llm").joinpath("licence_texts")
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir()}
+    rows = [(name, "Copyright 2021 Somebody\n\n" + re.sub("[ \n]+", " ", text)) for name, text in texts.items() if "opyright (" not in text and "opyright [" not in text]
+    rows += [(name + "~copy", text.upper()) for name, text in texts.items()]
+    rows.append(("Apache-2.0~short", texts["Apache-2.0"].split("END OF TERMS")[0]))
+    rows.append(("BSD-3-Clause~named", texts["BSD-3-Clause"].replace("BSD 3-Clause License", "").replace("the copyright holder nor", "Some Company nor").replace("1. ", "* ")))
+    got = {r["doc_id"]: r["text_licence"] for r in scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {key: key.split("~")[0] for key, _ in rows}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(got.values())
+    # Made-up source files that begin with the usual comments.
+    code = [(name, "".join(f"# {line}\n" for line in ("Copyright 2021 Somebody\n\n" + texts[name + "~header"]).split("\n")) + "\nimport os\n") for name in ("Apache-2.0", "MPL-2.0", "GPL-3.0-or-later", "LGPL-2.1-or-later")]
+    found = scan_licences(spark.createDataFrame(code, "doc_id string, text string")).collect()
+    assert all((r["text_licence"], r["licences"], r["n_statements"]) == (None, [r["doc_id"]], 1) for r in found)
+
+
 def test_language_accuracy_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
