@@ -12,8 +12,11 @@ from feedlane.llm.decontamination import decontaminate
 from feedlane.llm.language import fit_language_model, fold, predict_language
 from feedlane.llm.licences import scan_licences
 from feedlane.llm.line_rules import apply_quality_rules
+from feedlane.llm.merkle import fold_proof, merkle_manifest, row_digest
 from feedlane.llm.near_duplicates import near_duplicates
+from feedlane.llm.near_vectors import near_vectors
 from feedlane.llm.packing import pack
+from feedlane.llm.periodic_runs import periodic_runs
 from feedlane.llm.quality_model import fit_quality_model, score_quality
 from feedlane.llm.repeated_passages import remove_repeats
 from feedlane.llm.token_counts import count_tokens
@@ -81,3 +84,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     rest = remove_repeats(read_table(spark, data_dir, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic word runs of every document: their number, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs(documents)
+    order = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_max(order).alias("longest"), lines.alias("lines"), "collapsed")
+    start, length, period = -F.col("longest.col2"), F.col("longest.length"), -F.col("longest.col3")
+    return found.select(
+        "doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine similarity is 0.98 or more."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def verified_manifest(documents: DataFrame) -> DataFrame:
+    """A Merkle manifest of ``documents``, and whether the copy of each text in ``copied_text`` still leads to its root."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = documents.select("doc_id", "source", row_digest(*fields, "text").alias("leaf"), row_digest(*fields, "copied_text").alias("copied_leaf"))
+    manifest = merkle_manifest(leaves, "leaf").withColumn("folded_root", fold_proof(F.col("copied_leaf"), F.col("proof"), F.col("path")))
+    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
