@@ -1,9 +1,9 @@
 """Near-duplicate embeddings: an exact range join in a metric space.
 
 Vectors are scaled to length 1, so a cosine similarity is a distance. Pivots cut the space
-into cells. A vector is copied into every further cell whose border is within the search
-distance; by the triangle inequality its partners there lie no further away. Each cell then
-finds all partners of its own vectors without the others.
+into cells. A line between partners of two cells crosses the border between these, so by the
+triangle inequality one of the two is at most half the search distance away from it. Such
+vectors are copied into the other cell, and each cell then finds its links by itself.
 """
 
 from __future__ import annotations
@@ -58,39 +58,48 @@ def choose_pivots(sample: np.ndarray, count: int, distance: float) -> np.ndarray
     return np.array(chosen)
 
 
-def place(units: np.ndarray, pivots: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The cells that each vector belongs to: row, cell, whether it is at home there, and whether in its core.
+def place(units: np.ndarray, pivots: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's home (the cell of its nearest pivot), whether it is in its core, and which cells it visits.
 
-    Home is the nearest pivot's cell. Vectors of a core are at most half the distance away
-    from its pivot, so any two of them are partners.
+    It visits a cell whose border with its home is at most half the distance away. Vectors of
+    a core are as near to its pivot, so any two of them are partners.
     """
     likeness = units @ pivots.T
     home = likeness.argmax(axis=1)
     most = likeness[np.arange(len(units)), home]
     apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))[home]
-    here = most[:, None] - likeness <= (distance + SLACK) * apart + SLACK
-    row, cell = np.nonzero(here)
-    own = cell == home[row]
-    return row, cell, own, own & (np.sqrt(np.maximum(2 - 2 * most, 0)) <= distance / 2 - SLACK)[row]
+    visits = most[:, None] - likeness <= (distance / 2 + SLACK) * apart + SLACK
+    visits[np.arange(len(units)), home] = False
+    return home, np.sqrt(np.maximum(2 - 2 * most, 0)) <= distance / 2 - SLACK, visits
 
 
 class Block:
-    """Some vectors of a cell, their partners so far, and which of them are connected."""
+    """Some vectors that are at home in one cell, their partners so far, and which of them are connected."""
 
     def __init__(self, parts: list[pa.RecordBatch], least: float):
         self.units = np.concatenate([_matrix(p["unit"]) for p in parts])
         self.ids = [i for p in parts for i in p["vec_id"].to_pylist()]
-        self.least = least
+        self.copies = np.concatenate([p["copies"].to_numpy() for p in parts])
+        self.cell, self.least = parts[0]["cell"][0].as_py(), least
+        lists = [v for p in parts for v in p["visits"].to_pylist()]
+        self.visits = np.zeros((len(lists), self.cell + 1), bool)  # only lower cells matter
+        for row, cells in zip(self.visits, lists, strict=True):
+            row[[c for c in cells if c < self.cell]] = True
         self.links = np.zeros(len(self.ids), np.int64)
         self.group = np.arange(len(self.ids))
         self.edges: list[tuple] = []
 
     def match(self, part: pa.RecordBatch) -> None:
-        """Compare with more vectors of the cell, a bounded number of them at a time."""
-        units, ids, copies = _matrix(part["unit"]), part["vec_id"].to_pylist(), part["copies"].to_numpy()
+        """Compare with more vectors, a bounded number of them at a time.
+
+        Two vectors that visit each other's cells are compared in the lower one only.
+        """
+        units, ids, copies, homes = _matrix(part["unit"]), part["vec_id"].to_pylist(), part["copies"].to_numpy(), part["home"].to_numpy()
         step = max(1, (4 << 20) // len(self.ids))
         for a in range(0, len(ids), step):
+            home = homes[a : a + step]
             near = units[a : a + step] @ self.units.T >= self.least
+            near[home < self.cell] &= ~self.visits[:, home[home < self.cell]].T
             self.links += copies[a : a + step] @ near
             for i in np.flatnonzero(near.any(axis=1)).tolist():
                 partners = np.flatnonzero(near[i])
@@ -98,10 +107,10 @@ class Block:
                 for other in np.unique(groups[groups != groups[0]]):
                     self.group[self.group == other] = groups[0]
                 if ids[a + i] != self.ids[partners[0]]:
-                    self.edges.append((ids[a + i], self.ids[partners[0]], None))
+                    self.edges.append((ids[a + i], self.ids[partners[0]], int(self.copies[partners].sum()) if home[i] != self.cell else 0))
 
     def result(self, kind: pa.DataType) -> pa.RecordBatch:
-        """Rows (a, b, links) for each own vector, and (a, b, null) for each edge to another."""
+        """Connected vectors (a, b), and how many partners of ``a`` were found here."""
         rows = [(a, self.ids[g], n) for a, g, n in zip(self.ids, self.group.tolist(), self.links.tolist(), strict=True)] + self.edges
         columns = zip(zip(*rows, strict=True), (kind, kind, pa.int64()), strict=True)
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in columns], ["a", "b", "links"])
@@ -112,38 +121,40 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(items), np.float64).reshape(len(items), -1)
 
 
-def _in_cells(classes: DataFrame, pivots: dict[int, np.ndarray], distance: float) -> DataFrame:
-    """A row for each class of equal vectors and each cell that it belongs to."""
+def _placed(classes: DataFrame, pivots: dict[int, np.ndarray], distance: float) -> DataFrame:
+    """Adds home, core and visits (see :func:`place`) to classes of equal vectors."""
     names = ["label", "vec_id", "copies", "unit", "size"]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for i in range(0, len(whole), 2000):
                 batch = whole.slice(i, 2000)
-                sizes = batch.column(4).to_numpy()
+                sizes = batch["size"].to_numpy()
                 for size in np.unique(sizes).tolist():
                     part = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                    row, *rest = place(_matrix(part["unit"]), pivots.get(size, np.ones((1, size // 8)) / np.sqrt(size // 8)), distance)
-                    yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).columns, *map(pa.array, rest)], [*names, "cell", "own", "core"])
+                    home, core, visits = place(_matrix(part["unit"]), pivots.get(size, np.ones((1, size // 8)) / np.sqrt(size // 8)), distance)
+                    cells = pa.array([np.flatnonzero(v) for v in visits], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home), pa.array(core), cells], [*names, "home", "core", "visits"])
 
     kinds = ", ".join(f"{n} {classes.schema[n].dataType.simpleString()}" for n in names)
-    return classes.select(*names).mapInArrow(spread, f"{kinds}, cell long, own boolean, core boolean")
+    return classes.select(*names).mapInArrow(spread, f"{kinds}, home long, core boolean, visits array<long>")
 
 
 def _compared(members: DataFrame, blocks: DataFrame, least: float, block_rows: int) -> DataFrame:
-    """Rows (a, b, links) of every :class:`Block`; a block also lists edges to vectors outside it.
+    """Rows (a, b, links) of every :class:`Block`.
 
-    A cell's own vectors are cut into blocks, and every block meets all others of the cell.
-    Core vectors don't meet each other.
+    The vectors at home in a cell are cut into blocks, and every block meets all others of
+    the cell and its visitors. Core vectors don't meet each other.
     """
     keys = ["label", "size", "cell"]
     kind = members.schema["vec_id"].dataType.simpleString()
     blocks = blocks.select(*keys, F.col("core").alias("to_core"), F.ceil(F.col("n") / block_rows).alias("blocks"))
-    met = members.join(blocks, keys)
-    own = met.filter("own and core = to_core").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).withColumn("guest", F.lit(False))
-    guests = met.filter("not (core and to_core)").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn("guest", F.lit(True))
+    own = members.withColumn("cell", F.col("home")).join(blocks, keys).filter("core = to_core")
+    own = own.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).withColumn("guest", F.lit(False))
+    guests = members.withColumn("cell", F.explode(F.concat(F.array("home"), "visits"))).join(blocks, keys).filter("not (core and to_core and home = cell)")
+    guests = guests.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn("guest", F.lit(True)).withColumn("visits", F.lit(None))
     task = F.concat_ws("/", "size", "cell", "to_core", "block", F.col("label").cast("string")).alias("task")
-    rows = own.unionByName(guests).select(task, "guest", "vec_id", "copies", "unit")
+    rows = own.unionByName(guests).select(task, "guest", "vec_id", "copies", "unit", "home", "cell", "visits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(_parts(batches), key=lambda p: p[0]):
@@ -209,11 +220,11 @@ def near_vectors(
     sample = classes.select("size", "unit").orderBy(F.xxhash64("unit"), "unit").limit(4 * count).toPandas()
     pivots = {size: choose_pivots(np.frombuffer(b"".join(rows), np.float64).reshape(len(rows), -1), count, distance) for size, rows in sample.groupby("size")["unit"]}
 
-    members = staged(_in_cells(classes, pivots, distance), "cell-members")
-    blocks = members.filter("own").groupBy("label", "size", "cell", "core").agg(F.count("*").alias("n"), F.sum("copies").alias("links"), F.min("vec_id").alias("b"))
+    members = staged(_placed(classes, pivots, distance), "placed-vectors")
+    blocks = members.groupBy("label", "size", F.col("home").alias("cell"), "core").agg(F.count("*").alias("n"), F.sum("copies").alias("links"), F.min("vec_id").alias("b"))
     blocks = staged(blocks, "cells")
     compared = _compared(members, blocks, least, block_rows)
-    cores = members.filter("core").join(blocks.filter("core").drop("n"), ["label", "size", "cell"]).select(F.col("vec_id").alias("a"), "b", "links")
+    cores = members.filter("core").withColumn("cell", F.col("home")).join(blocks.filter("core").drop("n", "core"), ["label", "size", "cell"]).select(F.col("vec_id").alias("a"), "b", "links")
     links = staged(compared.unionByName(cores), "vector-links")
 
     counts = links.groupBy("a").agg(F.sum("links").alias("links"))
