@@ -42,7 +42,7 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     fields = parsed.select(
         *keep,
         F.col(value).isNull().alias("_null"),
-        (~is_single(pj)).alias("_bad"),
+        (~is_single(pj, F.col(value))).alias("_bad"),
         F.col(value).rlike(r"^[ \t\n\r]*\{").alias("_obj"),
         F.schema_of_variant(F.variant_get(pj, "$[0].emid", "variant")).alias("_et"),
         F.schema_of_variant(F.variant_get(pj, "$[0].clikCount", "variant")).alias("_ct"),

@@ -69,7 +69,7 @@ def tracking_params(encoded: Column) -> Column:
 
 def text_map(text: Column) -> Column:
     """Top-level JSON fields as ``map<string,string>``: strings unquoted, other values as written."""
-    return F.when(is_single(parse_list(text)), F.from_json(text, "map<string,string>", STRICT_JSON))
+    return F.when(is_single(parse_list(text), text), F.from_json(text, "map<string,string>", STRICT_JSON))
 
 
 def int_from_text(text: Column) -> Column:

@@ -79,9 +79,17 @@ def approx_members_per_topic(messages: DataFrame, relative_sd: float = 0.01) ->
 
 
 def running_totals(messages: DataFrame, chunk: str = "minute") -> DataFrame:
-    """For every valid message, the member's total up to and including it.
+    """For every valid message, the member's total up to and including it (see :func:`running_sums`)."""
+    return running_sums(valid_clicks(messages, "timestamp"), chunk)
 
-    Messages of a member are ordered by ``timestamp, topic, partition, offset``. The
+
+def running_sums(clicks: DataFrame, chunk: str = "minute", earlier: DataFrame | None = None) -> DataFrame:
+    """For every click, the member's ``running_total`` up to and including it.
+
+    ``clicks`` has each log position once, with emid, clik_count and timestamp; ``earlier``
+    has the total (emid, earlier) that a member's clicks start from, 0 by default.
+
+    Clicks of a member are ordered by ``timestamp, topic, partition, offset``. The
     prefix sum runs in two levels so that a hot member never lands in one task:
 
     1. each member's rows are cut by the ``chunk`` of time (a unit of ``date_trunc``) that
@@ -93,7 +101,7 @@ def running_totals(messages: DataFrame, chunk: str = "minute") -> DataFrame:
        and the carried total from step 2 is added by a join on the same key, which reuses
        the window's partitioning.
     """
-    clicks = valid_clicks(messages, "timestamp").withColumn("_chunk", F.date_trunc(chunk, F.col("timestamp")))
+    clicks = clicks.withColumn("_chunk", F.date_trunc(chunk, F.col("timestamp")))
     order = ["timestamp", "topic", "partition", "offset"]
 
     chunk_sums = clicks.groupBy("emid", "_chunk").agg(F.sum(F.col("clik_count").cast("bigint")).alias("_sum"))
@@ -107,6 +115,8 @@ def running_totals(messages: DataFrame, chunk: str = "minute") -> DataFrame:
             F.lit(0).cast("bigint"),
         ).alias("_carry"),
     )
+    if earlier is not None:
+        carried = carried.join(earlier, "emid", "left").withColumn("_carry", F.col("_carry") + F.coalesce("earlier", F.lit(0)))
     within = clicks.withColumn(
         "_run",
         F.sum(F.col("clik_count").cast("bigint")).over(
@@ -116,3 +126,20 @@ def running_totals(messages: DataFrame, chunk: str = "minute") -> DataFrame:
     return within.join(carried, ["emid", "_chunk"]).select(
         *POSITION, "emid", "clik_count", (F.col("_run") + F.col("_carry")).alias("running_total")
     )
+
+
+def hourly_traffic(messages: DataFrame) -> DataFrame:
+    """Per topic and UTC hour of the timestamp: messages, rejected, clicks and distinct members.
+
+    Each log position counts once. ``members`` is exact: clicks are first summed up per
+    member, which combines on the map side, so a busy topic or member gives each task few
+    rows, and the sums per hour then count these rows instead of collecting members. The hour
+    is cut in seconds since 1970, so the session's time zone doesn't matter.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / 3_600_000_000) * 3600)
+    decoded = decode_messages(messages, "timestamp").distinct().withColumn("hour", hour)
+    members = decoded.groupBy("topic", "hour", "emid").agg(F.count("*").alias("n"), F.sum(F.col("clik_count").cast("bigint")).alias("clicks"))
+    rejected = F.sum(F.when(F.col("emid").isNull(), F.col("n")).otherwise(0))
+    return members.groupBy("topic", "hour").agg(
+        F.sum("n").alias("messages"), rejected.alias("rejected"), F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("clicks"), F.count("emid").alias("members")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlane.operators import clicks as ops
 from feedlane.session import work_dir
 from feedlane.sources.tables import read_table, table_path
-from feedlane.streaming.click_totals import ClickStreamPaths, run_to_end
+from feedlane.streaming.click_totals import ClickStreamPaths, Sink, run_to_end
 from feedlane.streaming.kv_store import read_store
 
 OUTPUT_TOPIC = "click_totals_out"
@@ -109,6 +109,21 @@ SELECT CAST(0 AS BIGINT) AS batch_id, topic, "partition", MIN("offset") AS from_
 FROM click_messages GROUP BY topic, "partition"
 """
 
+# Like the ledger's, these rows are those of a log that arrives in one micro-batch.
+CLICK_TOTAL_CHANGES_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS batch_id, emid, total AS added, total FROM ({CLICK_TOTALS_SQL})
+"""
+
+# Messages, rejects, clicks and members per topic and UTC hour.
+CLICK_HOURLY_SQL = f"""
+SELECT m.topic, date_trunc('hour', m."timestamp") AS hour, COUNT(*) AS messages,
+       COUNT(*) - COUNT(v.emid) AS rejected, CAST(COALESCE(SUM(v.clik_count), 0) AS BIGINT) AS clicks,
+       COUNT(DISTINCT v.emid) AS members
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM click_messages) m
+LEFT JOIN ({VALID_CLICKS_SQL}) v USING (topic, "partition", "offset")
+GROUP BY 1, 2
+"""
+
 # Ten largest totals, ties by emid.
 HOT_MEMBERS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC, emid) AS INTEGER) AS rank, emid, total
@@ -125,6 +140,10 @@ SELECT topic, "partition", "offset", emid, clik_count,
 FROM ({VALID_CLICKS_SQL})
 """
 
+RUNNING_TOTAL_PER_EVENT_STREAM_SQL = f"""
+SELECT *, CAST(0 AS BIGINT) AS batch_id FROM ({RUNNING_TOTAL_PER_EVENT_SQL})
+"""
+
 # Published records: one keyed JSON message per member.
 MESSAGE_PUBLISH_SQL = f"""
 SELECT '{OUTPUT_TOPIC}' AS topic, emid AS key,
@@ -149,7 +168,9 @@ def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _run_stream_paths(spark: SparkSession, data_dir: str, seeded: bool = False) -> ClickStreamPaths:
+def _run_stream_paths(
+    spark: SparkSession, data_dir: str, seeded: bool = False, running: bool = False, sink: Sink | None = None
+) -> ClickStreamPaths:
     work = work_dir(spark, "click-stream")
     paths = ClickStreamPaths(
         source=table_path(data_dir, "click_messages"),
@@ -158,11 +179,17 @@ def _run_stream_paths(spark: SparkSession, data_dir: str, seeded: bool = False)
         rejects=f"{work}/rejects",
         ledger=f"{work}/ledger",
         seed=table_path(data_dir, "click_seed") if seeded else None,
+        running=f"{work}/running" if running else None,
     )
-    run_to_end(spark, paths, FILES_PER_BATCH)
+    run_to_end(spark, paths, FILES_PER_BATCH, sink)
     return paths
 
 
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the stream wrote to one folder for each micro-batch, with its ``batch_id``."""
+    return spark.read.schema(f"{schema}, batch_id bigint").option("basePath", path).parquet(path)
+
+
 def _run_stream(spark: SparkSession, data_dir: str, seeded: bool = False) -> str:
     return _run_stream_paths(spark, data_dir, seeded).store
 
@@ -175,9 +202,7 @@ def click_stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     it held. Redelivered messages seen in an earlier batch are not counted again.
     """
     paths = _run_stream_paths(spark, data_dir)
-    ledger = spark.read.schema(
-        "topic string, partition int, from_offset bigint, until_offset bigint, message_count bigint, batch_id bigint"
-    ).option("basePath", paths.ledger).parquet(paths.ledger)
+    ledger = _read_batches(spark, paths.ledger, "topic string, partition int, from_offset bigint, until_offset bigint, message_count bigint")
     return ledger.select("batch_id", "topic", "partition", "from_offset", "until_offset", "message_count")
 
 
@@ -201,9 +226,7 @@ def click_totals_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine table written by the stream: each undecodable log position once, with a reason."""
     paths = _run_stream_paths(spark, data_dir)
-    rejects = spark.read.schema(
-        "topic string, partition int, offset bigint, value string, reason string, batch_id bigint"
-    ).option("basePath", paths.rejects).parquet(paths.rejects)
+    rejects = _read_batches(spark, paths.rejects, "topic string, partition int, offset bigint, value string, reason string")
     return rejects.select("topic", "partition", "offset", "value", "reason")
 
 
@@ -222,6 +245,33 @@ def running_total_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.running_totals(_messages(spark, data_dir))
 
 
+def running_total_per_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid message with its member's total so far, written while the log streams in."""
+    paths = _run_stream_paths(spark, data_dir, running=True)
+    return _read_batches(spark, paths.running, "topic string, partition int, offset bigint, emid string, clik_count int, running_total bigint")
+
+
+def click_total_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a member's total: what a micro-batch added, and the total after it.
+
+    The stream's sink is a table with one folder per batch, so a batch that is handed over
+    again replaces its rows.
+    """
+    table = work_dir(spark, "total-changes")
+
+    def keep(changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select(F.col("key").alias("emid"), "added", F.col("value").cast("bigint").alias("total"))
+        rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    _run_stream_paths(spark, data_dir, sink=keep)
+    return _read_batches(spark, table, "emid string, added bigint, total bigint").select("batch_id", "emid", "added", "total")
+
+
+def click_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, rejects, clicks and distinct members of each topic and hour."""
+    return ops.hourly_traffic(_messages(spark, data_dir))
+
+
 def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each member's total as a keyed JSON record to the output topic folder; read it back."""
     from feedlane.operators.publish import publish_records, total_records

@@ -7,11 +7,13 @@ it has seen before. Then each micro-batch, in this order,
 2. quarantines its undecodable messages with a reason,
 3. adds its clicks to the members' earlier totals and writes the changed totals to the
    key-value store (:mod:`feedlane.streaming.kv_store`),
-4. hands the changed totals to a sink function, if there is one.
+4. writes a row for each message with the member's total so far, if asked to,
+5. hands the changed totals to a sink function, if there is one.
 
 Earlier totals are those that earlier batches stored. A batch that is replayed after a
 failure therefore starts from the same totals and rewrites the same folders, wherever it
-stopped before.
+stopped before. The store is compacted every :data:`COMPACT_EVERY` batches, so a batch reads
+one snapshot and few folders, however many batches came before.
 
 The de-duplication state holds one key per distinct log position. Set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider to keep it off the heap.
@@ -27,17 +29,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlane.functions.clicks import decode_payloads
-from feedlane.operators.clicks import POSITION
+from feedlane.operators.clicks import POSITION, running_sums
 from feedlane.operators.offsets import batch_ledger
 from feedlane.sources.tables import stream_table
-from feedlane.streaming.kv_store import read_store, write_batch
+from feedlane.streaming.kv_store import compact, read_store, write_batch
 
 SEED_TEXT = r"^-?[0-9]+\z"
+COMPACT_EVERY = 20
+#: Takes the changed totals of a micro-batch and its id.
+Sink = Callable[[DataFrame, int], None]
+CHANGES_SCHEMA = "key string, value string, added bigint"
 
 
 @dataclass
 class ClickStreamPaths:
-    """Where the stream reads from and writes to; ledger, rejects and seed can be left out."""
+    """Where the stream reads from and writes to; all but the first three can be left out."""
 
     source: str
     store: str
@@ -45,6 +51,7 @@ class ClickStreamPaths:
     rejects: str | None = None
     ledger: str | None = None
     seed: str | None = None
+    running: str | None = None
 
 
 def parse_seed(seed: DataFrame) -> DataFrame:
@@ -59,19 +66,23 @@ def start_totals(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     messages: DataFrame | None = None,
-    sink: Callable[[DataFrame, int], None] | None = None,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Start the stream. ``trigger`` is passed to ``DataStreamWriter.trigger``.
 
-    ``messages`` is any streaming DataFrame with the columns topic, partition, offset and
-    value, such as a Kafka source; by default, the Parquet files in ``paths.source``.
-    ``sink`` gets the changed totals (key, value) of each batch and the batch id. After a
-    failure it gets the same rows under the same id again.
+    ``messages`` is any streaming DataFrame with the columns topic, partition, offset, value
+    and timestamp, such as a Kafka source; by default, the Parquet files in ``paths.source``.
+    ``sink`` gets the changed totals of each batch (key, value, and what the batch added) and
+    the batch id. After a failure it gets the same rows under the same id again.
+
+    ``paths.running`` gets one row per valid message: position, emid, clik_count and
+    ``running_total``, the member's total after it. Messages count in the batch where they
+    first arrive, and within a batch by timestamp, then position.
     """
     if messages is None:
         messages = stream_table(spark, paths.source, "click_messages", max_files_per_trigger)
-    read = decode_payloads(messages.select(*POSITION, "value")).dropDuplicates(POSITION)
-    read = read.select(*POSITION, "value", "reason", "emid", F.col("clik_count").cast("bigint").alias("amount"), F.lit(False).alias("seeded"))
+    read = decode_payloads(messages.select(*POSITION, "timestamp", "value")).dropDuplicates(POSITION)
+    read = read.select(*POSITION, "timestamp", "value", "reason", "emid", F.col("clik_count").cast("bigint").alias("amount"), F.lit(False).alias("seeded"))
     if paths.seed:
         seed = parse_seed(stream_table(spark, paths.seed, "click_seed")).withColumn("seeded", F.lit(True))
         read = read.unionByName(seed, allowMissingColumns=True)
@@ -85,12 +96,18 @@ def start_totals(
             if paths.rejects:
                 rejects = logged.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
                 rejects.write.mode("overwrite").parquet(f"{paths.rejects.rstrip('/')}/batch_id={batch_id}")
+            if batch_id and batch_id % COMPACT_EVERY == 0:
+                compact(batch.sparkSession, paths.store, batch_id - 1)
             write_batch(_new_totals(batch, paths.store, batch_id), paths.store, batch_id)
+            changed = batch.sparkSession.read.schema(CHANGES_SCHEMA).parquet(f"{paths.store.rstrip('/')}/batch_id={batch_id}")
+            if paths.running:
+                clicks = logged.where(F.col("reason").isNull()).withColumn("clik_count", F.col("amount").cast("int"))
+                earlier = changed.select(F.col("key").alias("emid"), (F.col("value").cast("bigint") - F.col("added")).alias("earlier"))
+                running_sums(clicks, earlier=earlier).write.mode("overwrite").parquet(f"{paths.running.rstrip('/')}/batch_id={batch_id}")
         finally:
             batch.unpersist()
         if sink:
-            changed = batch.sparkSession.read.schema("key string, value string")
-            sink(changed.parquet(f"{paths.store.rstrip('/')}/batch_id={batch_id}"), batch_id)
+            sink(changed, batch_id)
 
     return (
         read.writeStream.outputMode("append")
@@ -102,18 +119,18 @@ def start_totals(
 
 
 def _new_totals(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
-    """Totals (key, value) of the members in this batch, on top of what earlier batches stored."""
-    totals = batch.where(F.col("reason").isNull()).groupBy(F.col("emid").alias("key")).agg(F.sum("amount").alias("value"))
+    """Totals (key, value, added) of the members in this batch, on top of what earlier batches stored."""
+    totals = batch.where(F.col("reason").isNull()).groupBy(F.col("emid").alias("key")).agg(F.sum("amount").alias("added"))
     if batch_id == 0:
-        return totals
+        return totals.select("key", F.col("added").alias("value"), "added")
     earlier = read_store(batch.sparkSession, store, before=batch_id).withColumnRenamed("value", "earlier")
-    value = F.col("value") + F.coalesce(F.col("earlier").cast("bigint"), F.lit(0))
-    return totals.join(earlier, "key", "left").select("key", value.alias("value"))
+    value = F.col("added") + F.coalesce(F.col("earlier").cast("bigint"), F.lit(0))
+    return totals.join(earlier, "key", "left").select("key", value.alias("value"), "added")
 
 
-def run_to_end(spark: SparkSession, paths: ClickStreamPaths, max_files_per_trigger: int | None = None) -> None:
+def run_to_end(spark: SparkSession, paths: ClickStreamPaths, max_files_per_trigger: int | None = None, sink: Sink | None = None) -> None:
     """Process everything available now, in as many micro-batches as the limits give, then stop."""
-    query = start_totals(spark, paths, None, max_files_per_trigger)
+    query = start_totals(spark, paths, None, max_files_per_trigger, sink=sink)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

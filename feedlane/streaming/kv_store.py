@@ -5,11 +5,11 @@ Each micro-batch writes the keys it changed, with their new values, to
 rewrites the same folder with the same rows and leaves the store unchanged. The store's
 contents are, per key, the value from the highest batch id (last write wins).
 
-Reading aggregates every batch folder, which grows with the life of the stream.
 :func:`compact` folds all batches up to a given id into a snapshot under
 ``<store>/_snapshots/upto=<n>`` (folders starting with ``_`` are invisible to the batch
-listing); later reads take the newest snapshot plus only the batch folders after it,
-selected by partition pruning. Compaction never deletes batch folders.
+listing); later reads take the newest snapshot plus only the batch folders after it. A
+stream that compacts every few batches therefore reads a bounded number of folders for
+each batch, however long it has run. Compaction never deletes batch folders.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ COMPLETE = "_complete"
 
 
 def write_batch(updates: DataFrame, store_path: str, batch_id: int) -> None:
-    """Set every ``(key, value)`` row of ``updates`` in the store, as batch ``batch_id``."""
-    updates.select(F.col("key").cast("string"), F.col("value").cast("string")).write.mode("overwrite").parquet(
+    """Set every ``(key, value)`` row of ``updates`` in the store, as batch ``batch_id``.
+
+    Further columns are kept in the batch's folder and don't count as part of the value.
+    """
+    updates.withColumns({c: F.col(c).cast("string") for c in ("key", "value")}).write.mode("overwrite").parquet(
         f"{store_path.rstrip('/')}/batch_id={int(batch_id)}"
     )
 
@@ -40,15 +43,19 @@ def _latest_snapshot(spark: SparkSession, store_path: str, before: int | None) -
 
 
 def _entries(spark: SparkSession, store_path: str, before: int | None = None) -> DataFrame:
+    """Writes by key: those of the newest snapshot and of the batches after it.
+
+    With ``before``, only the folders of these batches are listed; every batch has one.
+    """
     store_path = store_path.rstrip("/")
-    batches = spark.read.schema(STORE_SCHEMA).option("basePath", store_path).parquet(store_path)
-    if before is not None:
-        batches = batches.where(F.col("batch_id") < before)
     upto = _latest_snapshot(spark, store_path, before)
+    first = 0 if upto is None else upto + 1
+    folders = [store_path] if before is None else [f"{store_path}/batch_id={i}" for i in range(first, before)]
+    batches = spark.read.schema(STORE_SCHEMA).option("basePath", store_path).parquet(*folders) if folders else None
     if upto is None:
-        return batches
+        return batches if batches is not None else spark.createDataFrame([], STORE_SCHEMA)
     snapshot = spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/{SNAPSHOTS}/upto={upto}")
-    return snapshot.unionByName(batches.where(F.col("batch_id") > F.lit(upto)))
+    return snapshot if batches is None else snapshot.unionByName(batches.where(F.col("batch_id") > upto))
 
 
 def read_store(spark: SparkSession, store_path: str, before: int | None = None) -> DataFrame:
@@ -66,11 +73,13 @@ def compact(spark: SparkSession, store_path: str, upto_batch: int) -> str:
     that combine it with later batches still resolve last-write-wins correctly.
     """
     store_path = store_path.rstrip("/")
-    entries = _entries(spark, store_path).where(F.col("batch_id") <= F.lit(int(upto_batch)))
+    target = f"{store_path}/{SNAPSHOTS}/upto={int(upto_batch)}"
+    if _latest_snapshot(spark, store_path, upto_batch + 1) == upto_batch:
+        return target
+    entries = _entries(spark, store_path, upto_batch + 1)
     latest = entries.groupBy("key").agg(
         F.max_by("value", "batch_id").alias("value"), F.max("batch_id").alias("batch_id")
     )
-    target = f"{store_path}/{SNAPSHOTS}/upto={int(upto_batch)}"
     latest.write.mode("overwrite").parquet(target)
     # Readers use a snapshot only once it is listed here, so never a half-written one.
     spark.range(int(upto_batch), int(upto_batch) + 1).toDF("upto").write.mode("append").parquet(f"{store_path}/{COMPLETE}")

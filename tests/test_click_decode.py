@@ -29,6 +29,8 @@ CASES = [
     ('{"emid":"E1","clikCount":"5"} junk', None, None),
     ('{"emid":"E1","clikCount":"5"}]', None, None),
     ('{"emid":"E1","clikCount":"5"},"end"', None, None),
+    ('{"emid":"E1","clikCount":"3"},"end"]', None, None),
+    ('{"emid":"E1","clikCount":"3"},"end"] junk', None, None),
     ('{"emid":"E1","clikCount":"5"}{"emid":"E2","clikCount":"6"}', None, None),
     (' {"emid":"E1","clikCount":"5"} \n', "E1", 5),
     ('{"Emid":"E1","clikCount":"1"}', None, None),
@@ -89,3 +91,16 @@ def test_member_count_within_five_percent(spark):
     assert approx.keys() == exact.keys()
     for topic, n in exact.items():
         assert abs(approx[topic] - n) <= 0.05 * n
+
+
+def test_hours_do_not_depend_on_the_time_zone(spark):
+    messages = spark.read.parquet(f"{data_dir('odd')}/click_messages.parquet")
+    hourly = ops.hourly_traffic(messages).withColumn("hour", F.unix_seconds("hour"))
+    want = sorted(map(tuple, hourly.collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        assert sorted(map(tuple, hourly.collect())) == want
+        assert sorted(map(tuple, ops.hourly_traffic(messages).withColumn("hour", F.unix_seconds("hour")).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert all(r[1] % 3600 == 0 for r in want)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from feedlane.operators.clicks import click_totals
+from feedlane.operators.clicks import click_totals, valid_clicks
 from feedlane.session import work_dir
 from feedlane.streaming.click_totals import ClickStreamPaths, run_to_end, start_totals, stop_after_batches
 from feedlane.streaming.kv_store import read_store, write_batch
@@ -142,3 +142,42 @@ def test_compacted_store_reads_the_same(spark):
     compact(spark, store, 2)
     write_batch(spark.createDataFrame([("b", "7"), ("c", "1")], schema), store, 2)
     assert _store_totals(spark, store) == {"a": 3, "b": 7, "c": 1}
+
+
+def test_running_totals_and_changes_across_batches(spark, monkeypatch):
+    """A log in nine batches, one of which fails and is replayed, with a compaction every two."""
+    monkeypatch.setattr("feedlane.streaming.click_totals.COMPACT_EVERY", 2)
+    log = spark.read.parquet(os.path.join(data_dir("odd"), "click_messages.parquet"))
+    work = work_dir(spark, "test-running")
+    _land(spark, log.repartition(1), f"{work}/landing", range(9), of=9)
+    paths = ClickStreamPaths(source=f"{work}/landing", store=f"{work}/store", checkpoint=f"{work}/ck", running=f"{work}/running")
+    calls = []
+
+    def sink(changed, batch_id):
+        changed.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
+        calls.append(batch_id)
+        if len(calls) == 4:
+            raise RuntimeError("stopped after the table was written")
+
+    with pytest.raises(StreamingQueryException):
+        run_to_end(spark, paths, 1, sink)
+    run_to_end(spark, paths, 1, sink)
+    assert calls == [0, 1, 2, 3, 3, 4, 5, 6, 7, 8]
+
+    clicks = {(r["topic"], r["partition"], r["offset"]): r for r in valid_clicks(log, "timestamp").collect()}
+    running = spark.read.parquet(paths.running).collect()
+    assert len(running) == len(clicks)
+    totals, added = {}, {}
+    place = lambda r: (r["topic"], r["partition"], r["offset"])
+    for r in sorted(running, key=lambda r: (r["batch_id"], clicks[place(r)]["timestamp"], r["topic"].encode(), *place(r)[1:])):
+        click = clicks[place(r)]
+        assert (r["emid"], r["clik_count"]) == (click["emid"], click["clik_count"])
+        totals[r["emid"]] = totals.get(r["emid"], 0) + r["clik_count"]
+        assert r["running_total"] == totals[r["emid"]]
+        key = (r["batch_id"], r["emid"])
+        added[key] = (added.get(key, (0, 0))[0] + r["clik_count"], totals[r["emid"]])
+    changes = spark.read.parquet(f"{work}/changes").collect()
+    assert {(r["batch_id"], r["key"]): (r["added"], int(r["value"])) for r in changes} == added
+    assert len(changes) == len(added)
+    assert _store_totals(spark, paths.store) == totals == {r["emid"]: r["total"] for r in click_totals(log).collect()}
+    assert len(os.listdir(f"{work}/store/_snapshots")) == 4
