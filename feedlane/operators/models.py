@@ -14,8 +14,10 @@ regularised boosting libraries that do the same task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -23,7 +25,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +38,10 @@ def with_vector(df: DataFrame, array_col: str = "features_array", out: str = "fe
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
-#: Partitions of the training rows; a forest's samples depend on them, so the number is fixed.
-TRAIN_PARTITIONS = 16
+#: Training rows in a partition. A forest's samples depend on the partitions, so their number
+#: follows from the number of rows alone.
+ROWS_PER_PARTITION = 250_000
+LEAST_PARTITIONS = 8
 
 
 def _fit(estimator, train: DataFrame, order: str | None = None):
@@ -48,7 +52,8 @@ def _fit(estimator, train: DataFrame, order: str | None = None):
     """
     columns = [c for c in ("label", "features") if c in train.columns]
     if order:
-        train = train.repartition(TRAIN_PARTITIONS, order).sortWithinPartitions(order)
+        parts = max(LEAST_PARTITIONS, train.count() // ROWS_PER_PARTITION)
+        train = train.repartition(parts, order).sortWithinPartitions(order)
     train = train.select(*columns).persist()
     try:
         return estimator.fit(train)
@@ -76,27 +81,91 @@ def train_forest(
     return _fit(forest, train, order)
 
 
-def train_boosted(train: DataFrame, rounds: int = 4, max_depth: int = 3, step: float = 0.1, seed: int = SEED):
-    """Gradient-boosted trees with logistic loss for a 0/1 label."""
-    return _fit(GBTClassifier(maxIter=rounds, maxDepth=max_depth, stepSize=step, lossType="logistic", seed=seed), train)
+def train_boosted(train: DataFrame, rounds: int = 4, max_depth: int = 3, step: float = 0.1, seed: int = SEED, leaf_col: str = ""):
+    """Gradient-boosted trees with logistic loss for a 0/1 label.
+
+    With ``leaf_col``, the model also names the leaf of each tree that a row falls into.
+    """
+    return _fit(GBTClassifier(maxIter=rounds, maxDepth=max_depth, stepSize=step, lossType="logistic", seed=seed, leafCol=leaf_col), train)
+
+
+def train_logistic(train: DataFrame, max_iter: int = 500, tol: float = 1e-10, penalty: float = 0.0):
+    """Maximum-likelihood binary logistic regression with an intercept; ``penalty`` shrinks squared weights."""
+    return _fit(LogisticRegression(regParam=penalty, elasticNetParam=0.0, maxIter=max_iter, tol=tol, fitIntercept=True), train)
 
 
-def train_logistic(train: DataFrame, max_iter: int = 500, tol: float = 1e-10):
-    """Unpenalised maximum-likelihood binary logistic regression with an intercept."""
-    return _fit(LogisticRegression(regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, tol=tol, fitIntercept=True), train)
+def _first_centres(points: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
+    """``starts`` sets of ``k`` centres, drawn from ``points`` with a chance that grows with the distance to those drawn before."""
+    rng = np.random.default_rng(seed)
+    sets = np.empty((starts, k, points.shape[1]))
+    for one in sets:
+        away = np.ones(len(points))
+        for c in range(k):
+            one[c] = points[rng.choice(len(points), p=away / away.sum() if away.any() else None)]
+            away = np.minimum(away if c else np.inf, ((points - one[c]) ** 2).sum(axis=1))
+    return sets
 
 
-def train_kmeans(points: DataFrame, k: int = 3, max_iter: int = 10, seed: int = SEED, starts: int = 10):
-    """k-means (k-means|| initialisation): the cheapest of ``starts`` runs with seeds from ``seed`` on.
+def train_kmeans(
+    points: DataFrame, k: int = 3, max_iter: int = 10, seed: int = SEED, starts: int = 10, sample: int = 2000, features: str = "features_array"
+) -> list[list[float]]:
+    """The centres of the best of ``starts`` k-means runs, in ascending order.
 
-    One run alone can end in a poor local optimum.
+    One run alone can end in a poor local optimum. All runs go on together: each pass over
+    the points sums them up by every run's nearest centres, and only these sums reach the
+    driver. First centres come from at most ``sample`` points. No points give no centres.
     """
-    points = points.select("features").persist()
+    points = points.select(features).persist()
     try:
-        models = [KMeans(k=k, maxIter=max_iter, seed=seed + i).fit(points) for i in range(starts)]
-        return min(models, key=lambda m: m.summary.trainingCost)
+        drawn = points.orderBy(F.xxhash64(features, F.lit(seed))).limit(sample).collect()
+        if not drawn:
+            return []
+        centres = _first_centres(np.array([r[0] for r in drawn]), k, starts, seed)
+        for last in (*[False] * max_iter, True):
+            sums, costs = _sum_by_centre(points, centres)
+            size = sums[:, :, -1:]
+            moved = np.where(size > 0, sums[:, :, :-1] / np.maximum(size, 1), centres)
+            if last or np.allclose(moved, centres, rtol=0, atol=1e-12):
+                break
+            centres = moved
     finally:
         points.unpersist()
+    return sorted(centres[costs.argmin()].tolist())
+
+
+def _sum_by_centre(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of centres: sum and number of the points nearest to each centre, and the sum of squared distances."""
+    starts, k, width = centres.shape
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, costs = np.zeros((starts, k, width + 1)), np.zeros(starts)
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+            for s in range(starts):
+                away = ((x[:, None, :] - centres[s]) ** 2).sum(axis=2)
+                near = np.eye(k)[away.argmin(axis=1)]
+                sums[s] += near.T @ np.column_stack([x, np.ones(len(x))])
+                costs[s] += away.min(axis=1).sum()
+        yield pa.RecordBatch.from_arrays([pa.array([np.append(sums.ravel(), costs)], pa.list_(pa.float64()))], ["sums"])
+
+    parts = points.mapInArrow(add, "sums array<double>").select(F.posexplode("sums"))
+    total = np.array([r[1] for r in parts.groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()])
+    return total[:-starts].reshape(starts, k, width + 1), total[-starts:]
+
+
+def leaf_features(scored: DataFrame, trees: int, leaves: int, leaf_col: str = "leaves") -> DataFrame:
+    """Adds ``features``: a 0/1 column for each leaf of each tree, from a vector of leaf numbers.
+
+    ``leaf_col`` becomes an ``array<int>`` with one leaf number per tree.
+    """
+    numbers = F.transform(vector_to_array(F.col(leaf_col)), lambda leaf: leaf.cast("int"))
+    hits = F.flatten(F.transform(leaf_col, lambda leaf: F.transform(F.sequence(F.lit(0), F.lit(leaves - 1)), lambda i: (i == leaf).cast("double"))))
+    return scored.withColumn(leaf_col, numbers).withColumn("features", array_to_vector(hits))
+
+
+def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> float:
+    """The chance that a row of class 1 scores higher than one of class 0; equal scores count half."""
+    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0).evaluate(scored)
 
 
 def class_probability(probability_col: str = "probability", cls: int = 1):

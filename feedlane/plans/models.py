@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlane.operators import models as mops
 from feedlane.operators.features import split_label
 from feedlane.session import work_dir
-from feedlane.sources.libsvm import dense_features, labelled_points, rejected_lines
+from feedlane.sources.libsvm import dense_features, write_points
 from feedlane.sources.tables import read_table
 
 TWO_CLASS, TWO_CLASS_FEATURES = "two_class.svm", 12
@@ -86,20 +86,21 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def libsvm_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sparse-feature lines as ``point_id, file_name, label, indices, values``."""
-    return labelled_points(_lines(spark, data_dir))
+    """Valid sparse-feature lines as ``point_id, file_name, label, indices, values``; malformed ones go to a quarantine."""
+    return write_points(_lines(spark, data_dir), work_dir(spark, "points"))[0]
 
 
 def libsvm_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed lines with the first rule they break, quarantined to their own table."""
-    path = work_dir(spark, "libsvm-rejects")
-    rejected_lines(_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_points(_lines(spark, data_dir), work_dir(spark, "points"))[1]
 
 
 def points(spark: SparkSession, data_dir: str, file_name: str, num_features: int) -> DataFrame:
-    """Valid points of one file: ``point_id, label, features_array, features`` (dense, absent = 0)."""
-    parsed = labelled_points(_lines(spark, data_dir).where(F.col("file_name") == file_name))
+    """Valid points of one file: ``point_id, label, features_array, features`` (dense, absent = 0).
+
+    Malformed lines stand beside them in the written table.
+    """
+    parsed, _ = write_points(_lines(spark, data_dir).where(F.col("file_name") == file_name), work_dir(spark, "points"))
     dense = parsed.select("point_id", "label", dense_features(F.col("indices"), F.col("values"), num_features).alias("features_array"))
     return mops.with_vector(dense)
 
@@ -132,9 +133,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kmeans(spark: SparkSession, data_dir: str):
     data = points(spark, data_dir, FIVE_CLASS, FIVE_CLASS_FEATURES)
-    model = mops.train_kmeans(data)
-    centres = sorted(list(map(float, c)) for c in model.clusterCenters())
-    return data, centres
+    return data, mops.train_kmeans(data)
 
 
 def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +201,6 @@ def _evaluate(test_scored: DataFrame, train_rows: int) -> DataFrame:
 
 
 def _train_evaluate(spark, data_dir, file_name, num_features, train, describe=False, save=False, by_probability=False):
-    rejected = rejected_lines(_lines(spark, data_dir).where(F.col("file_name") == file_name))
-    rejects_path = work_dir(spark, "libsvm-rejects")
-    rejected.write.mode("overwrite").parquet(rejects_path)
     data = _split(points(spark, data_dir, file_name, num_features)).persist()
     try:
         training = data.where(F.col("split") == "train")
@@ -239,3 +235,49 @@ def tree_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole boosting job: split 70/30, train on the 70% only, report held-out error."""
     return _train_evaluate(spark, data_dir, TWO_CLASS, TWO_CLASS_FEATURES, mops.train_boosted, by_probability=True)
+
+
+def boosted_feature_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees as a feature builder: a logistic model on the leaves that a point falls into.
+
+    Both models learn from the same 70%. The light penalty only keeps weights finite where a
+    leaf holds one class alone.
+    """
+    rounds, depth = 4, 3
+    data = _split(points(spark, data_dir, TWO_CLASS, TWO_CLASS_FEATURES))
+    trees = mops.train_boosted(data.where(F.col("split") == "train"), rounds, depth, leaf_col="leaves")
+    leaves = mops.leaf_features(trees.transform(data).select("point_id", "label", "split", "leaves"), rounds, 2**depth)
+    model = mops.train_logistic(leaves.where(F.col("split") == "train"), penalty=1e-6)
+    scored = model.transform(leaves.where(F.col("split") == "test"))
+    scored = scored.select("point_id", "label", "leaves", mops.class_probability().alias("probability"))
+    return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+
+
+LEARNERS = {
+    "boosted": mops.train_boosted,
+    "forest": mops.train_forest,
+    "logistic": mops.train_logistic,
+    "tree": mops.train_decision_tree,
+}
+
+
+def model_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four classifiers trained on one 70% and compared on the other 30%; the best by ROC area is saved."""
+    data = _split(points(spark, data_dir, TWO_CLASS, TWO_CLASS_FEATURES)).persist()
+    try:
+        train, test = (data.where(F.col("split") == part) for part in ("train", "test"))
+        train_rows, rows, models = train.count(), [], {}
+        for name, learn in LEARNERS.items():
+            models[name] = learn(train)
+            scored = models[name].transform(test).select("label", mops.class_probability().alias("score")).persist()
+            error = mops.error_rate(scored.withColumn("prediction", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0))).first()
+            rows.append((name, train_rows, error["rows"], error["error_rate"], mops.area_under_roc(scored)))
+            scored.unpersist()
+    finally:
+        data.unpersist()
+    best = max(rows, key=lambda r: r[4])[0]  # of equal ones, the first by name
+    models[best].write().overwrite().save(work_dir(spark, "best-model"))
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in rows],
+        "model string, train_rows bigint, test_rows bigint, test_error double, auc double, chosen boolean",
+    )

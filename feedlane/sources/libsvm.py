@@ -101,6 +101,23 @@ def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("point_id", "file_
     return parsed.where(~F.col("_p.skipped") & F.col("_p.reason").isNotNull()).select(*keep, "_p.reason")
 
 
+def write_points(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse lines once and write them to a new table; returns its valid points and its rejects.
+
+    The table at ``path`` has one part for each of the two: points as
+    :func:`labelled_points` gives them, and rejects as :func:`rejected_lines` does.
+    """
+    bad = F.col("_p.reason").isNotNull()
+    parsed = parse_lines(lines).where(~F.col("_p.skipped")).select(
+        "point_id", "file_name", F.when(bad, F.col("line")).alias("line"), "_p.reason",
+        *[F.when(~bad, F.col(f"_p.{c}")).alias(c) for c in ("label", "indices", "values")], bad.alias("rejected"),
+    )
+    parsed.write.partitionBy("rejected").mode("overwrite").parquet(path)
+    written = lines.sparkSession.read.schema(parsed.schema).parquet(path)
+    points = written.where(~F.col("rejected")).select("point_id", "file_name", "label", "indices", "values")
+    return points, written.where("rejected").select("point_id", "file_name", "line", "reason")
+
+
 def dense_features(indices: Column, values: Column, num_features: int) -> Column:
     """``array<double>`` of length ``num_features`` with absent (1-based) indices as 0."""
     by_index = F.map_from_arrays(indices, values)

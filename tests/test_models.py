@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 
 from feedlane.operators import models as mops
 from feedlane.plans import models, survey
@@ -66,7 +67,7 @@ def test_kmeans_cost_and_assignment(spark):
     result = models.kmeans(spark, path).orderBy("cluster").collect()
     centres = np.array([r["center"] for r in result])
     assert len(result) == 3 and sum(r["size"] for r in result) == len(pts)
-    best = min(_cost(pts, np.array(mops.train_kmeans(data, seed=s).clusterCenters())) for s in range(10))
+    best = min(_cost(pts, np.array(KMeans(k=3, maxIter=10, seed=s).fit(data).clusterCenters())) for s in range(10))
     assert _cost(pts, centres) <= 1.1 * best
     assign = {r["point_id"]: r for r in models.kmeans_assign(spark, path).collect()}
     d = np.sqrt(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
@@ -136,3 +137,41 @@ def test_held_out_jobs(spark):
     assert boosted["train_rows"] + boosted["test_rows"] == n_two and boosted["test_error"] <= 0.1
     held = models.model_predict(spark, path)
     assert held.count() == forest["test_rows"]
+
+
+def test_kmeans_of_odd_points(spark):
+    few = spark.createDataFrame([([1.0, 2.0],)] * 4 + [([5.0, 2.0],)], "features_array array<double>")
+    assert {tuple(c) for c in mops.train_kmeans(few)} == {(1.0, 2.0), (5.0, 2.0)}
+    assert mops.train_kmeans(few.limit(0)) == []
+
+
+def test_leaves_as_features(spark):
+    path = data_dir(FOLDER)
+    scored = models.boosted_feature_train_evaluate(spark, path).collect()
+    held = {r["point_id"]: r["label"] for r in models.model_predict(spark, path).collect()}
+    assert {r["point_id"]: r["label"] for r in scored} == held
+    by_leaves = {}
+    for r in scored:
+        assert len(r["leaves"]) == 4 and r["prediction"] == (1.0 if r["probability"] > 0.5 else 0.0)
+        by_leaves.setdefault(tuple(r["leaves"]), []).append(r["probability"])
+    assert all(len({leaves[t] for leaves in by_leaves}) in range(2, 9) for t in range(4))
+    assert all(max(p) - min(p) < 1e-9 for p in by_leaves.values())
+    assert sum(r["label"] != r["prediction"] for r in scored) / len(scored) <= 0.1
+
+
+def test_roc_area_with_ties(spark):
+    rng = np.random.default_rng(4)
+    label, score = rng.integers(0, 2, 400).astype(float), rng.integers(0, 12, 400) / 12
+    pairs = [(a > b) + (a == b) / 2 for a in score[label == 1] for b in score[label == 0]]
+    table = spark.createDataFrame(list(zip(label.tolist(), score.tolist())), "label double, score double")
+    assert abs(mops.area_under_roc(table) - np.mean(pairs)) < 1e-9
+
+
+def test_model_selection(spark):
+    path = data_dir(FOLDER)
+    rows = models.model_select(spark, path).collect()
+    assert [r["model"] for r in rows] == ["boosted", "forest", "logistic", "tree"]
+    total = models.libsvm_scan(spark, path).where("file_name = 'two_class.svm'").count()
+    assert {r["train_rows"] + r["test_rows"] for r in rows} == {total} and len({r["test_rows"] for r in rows}) == 1
+    assert [r["chosen"] for r in rows].index(True) == int(np.argmax([r["auc"] for r in rows]))
+    assert min(r["auc"] for r in rows) >= 0.7 and max(r["auc"] for r in rows) >= 0.9
