@@ -52,6 +52,19 @@ def merge_documents(
     )
 
 
+def copy_rows(index: DataFrame, rows: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
+    """The index after merging ``rows``, which have each id once and no sequence numbers.
+
+    A supplied field replaces the document's own; null leaves it as it was, and so do fields
+    that ``rows`` lack. A document that is new has a ``last_seq`` below every update's, so later
+    updates win. Copying the same rows again changes nothing.
+    """
+    new = rows.select(F.col(id_column).alias("_id"), *[F.col(f).alias(f"_{f}") for f in fields])
+    both = index.join(new, F.col(id_column) == F.col("_id"), "full")
+    merged = {f: F.coalesce(f"_{f}", f) for f in fields} | {id_column: F.coalesce(id_column, "_id"), "last_seq": F.coalesce("last_seq", F.lit(-1).cast("bigint"))}
+    return both.withColumns(merged).select(*index.columns)
+
+
 def upsert(
     index: DataFrame | None,
     updates: DataFrame,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlane.functions.text import bucket, tokenize
@@ -79,6 +79,29 @@ def tfidf(tf: DataFrame, idf: DataFrame, key: str) -> DataFrame:
     )
 
 
+def keywords(tokens: DataFrame, key: str, most: int, frequent: float = 0.01) -> DataFrame:
+    """The ``most`` words of greatest TF-IDF weight in each document: ``key, rank, word, tf, weight``.
+
+    ``weight = tf * ln((N + 1) / (df + 1))`` over the N documents with non-null tokens; words
+    are compared exactly and empty tokens left out. Weights that are equal when rounded to 9
+    decimals rank by word in binary order.
+
+    Words in more than a share ``frequent`` of all documents are few, at most ``1 / frequent``
+    times the average number of words in a document. They are broadcast, so that none of them
+    brings its documents into one task; the others join by word.
+    """
+    docs = tokens.where(F.col("tokens").isNotNull())
+    n = docs.count()
+    words = docs.select(key, F.explode("tokens").alias("word")).where("word <> ''").groupBy(key, "word").agg(F.count("*").alias("tf"))
+    df = words.groupBy("word").agg(F.count("*").alias("df"))
+    common = F.broadcast(df.where(F.col("df") > frequent * n))
+    rest = words.join(common, "word", "left_anti").join(df.where(F.col("df") <= frequent * n), "word")
+    weight = F.col("tf") * F.log(F.lit(float(n + 1)) / (F.col("df") + 1).cast("double"))
+    weighed = words.join(common, "word").unionByName(rest).select(key, "word", "tf", weight.alias("weight"))
+    best = Window.partitionBy(key).orderBy(F.round("weight", 9).desc(), "word")
+    return weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(key, "rank", "word", "tf", "weight")
+
+
 def assemble(features: Sequence[str]) -> Column:
     """``array<double>`` of the feature columns, in order."""
     return F.array(*[F.col(c).cast("double") for c in features])

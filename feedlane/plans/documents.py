@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.functions.records import shop_attributes, shop_attributes_from_map
-from feedlane.operators.documents import split_updates, upsert
+from feedlane.operators.cells import pivot_rows
+from feedlane.operators.documents import copy_rows, split_updates, upsert
 from feedlane.session import work_dir
 from feedlane.sources.tables import read_table
 
 SHOP_FIELDS = ("shop_name", "shop_address", "shop_time", "phone", "category_no", "extra_json")
 INDEX_COLUMNS = ["shop_id", *SHOP_FIELDS, "last_seq", "updated_at"]
+# Where the wide-column shop table keeps the fields of a shop document.
+SHOP_CELLS = {
+    "shop_name": ("info", "name"),
+    "shop_address": ("info", "address"),
+    "shop_time": ("info", "open_time"),
+    "phone": ("info", "phone"),
+    "category_no": ("info", "category"),
+}
 
 # Updates without a usable shop id.
 UPSERT_REJECTS_SQL = """
@@ -38,6 +47,28 @@ FROM u GROUP BY shop_id
 """
 
 
+# The index after copying the wide-column table into it: a shop's current cells replace its fields.
+CELLS_TO_INDEX_SQL = f"""
+WITH doc AS ({DOCUMENT_UPSERT_SQL}), cell AS (
+  SELECT row_key, qualifier, arg_max_null(value, (version, value IS NOT NULL, value)) AS value
+  FROM wide_cells WHERE family = 'info' GROUP BY row_key, qualifier
+), shop AS (
+  SELECT k.row_key,
+    MAX(value) FILTER (WHERE qualifier = 'name') AS shop_name, MAX(value) FILTER (WHERE qualifier = 'address') AS shop_address,
+    MAX(value) FILTER (WHERE qualifier = 'open_time') AS shop_time, MAX(value) FILTER (WHERE qualifier = 'phone') AS phone,
+    MAX(value) FILTER (WHERE qualifier = 'category') AS category_no
+  FROM (SELECT DISTINCT row_key FROM wide_cells) k LEFT JOIN cell USING (row_key)
+  WHERE NOT regexp_full_match(k.row_key, '[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]*')
+  GROUP BY k.row_key
+)
+SELECT COALESCE(row_key, shop_id) AS shop_id, COALESCE(shop.shop_name, doc.shop_name) AS shop_name,
+       CASE WHEN shop.shop_address IS NOT NULL THEN [shop.shop_address] ELSE doc.shop_address END AS shop_address,
+       COALESCE(shop.shop_time, doc.shop_time) AS shop_time, COALESCE(shop.phone, doc.phone) AS phone,
+       COALESCE(shop.category_no, doc.category_no) AS category_no, doc.extra_json
+FROM doc FULL JOIN shop ON row_key = shop_id
+"""
+
+
 # Typed attributes: tags only as a list of strings, rank only as a JSON integer in 32 bits.
 JSON_TO_STRUCT_SQL = """
 WITH d AS (
@@ -75,32 +106,59 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_docs")
 
 
-def upsert_shop_index(spark: SparkSession, index_path: str | None, updates: DataFrame, target_path: str) -> DataFrame:
+def _write_index(index: DataFrame, path: str) -> DataFrame:
+    # Merging already groups by id; sorting each partition by id lets row-group statistics
+    # answer lookups by id without another shuffle.
+    index.select(*INDEX_COLUMNS).sortWithinPartitions("shop_id").write.mode("overwrite").parquet(path)
+    return index.sparkSession.read.parquet(path)
+
+
+def _quarantine(rejected: DataFrame, path: str) -> DataFrame:
+    """Write rows without a usable id to their own table, each once, and read it back."""
+    rejected.distinct().write.mode("overwrite").parquet(path)
+    return rejected.sparkSession.read.parquet(path)
+
+
+def upsert_shop_index(spark: SparkSession, index_path: str | None, updates: DataFrame, target_path: str, rejects_path: str) -> DataFrame:
     """Merge ``updates`` into the index at ``index_path`` (None: create it) and write it to ``target_path``.
 
     The merged index goes to a new folder, never the one being read, with each file
-    sorted by id. Returns the written index.
+    sorted by id. Updates without a usable id go to ``rejects_path``. Returns the written index.
     """
-    accepted, _ = split_updates(updates, "shop_id")
+    accepted, rejected = split_updates(updates, "shop_id")
+    _quarantine(rejected.select("seq", "shop_id"), rejects_path)
     index = spark.read.parquet(index_path) if index_path else None
-    merged = upsert(index, accepted, "shop_id", "seq", SHOP_FIELDS, carry=("updated_at",))
-    # The merge already groups by id; sorting each partition by id lets row-group statistics
-    # answer lookups by id without another shuffle.
-    merged.select(*INDEX_COLUMNS).sortWithinPartitions("shop_id").write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path)
+    return _write_index(upsert(index, accepted, "shop_id", "seq", SHOP_FIELDS, carry=("updated_at",)), target_path)
 
 
 def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop documents merged into a new index; the index is created, written and read back."""
-    return upsert_shop_index(spark, None, _docs(spark, data_dir), work_dir(spark, "shop-index"))
+    return upsert_shop_index(spark, None, _docs(spark, data_dir), work_dir(spark, "shop-index"), work_dir(spark, "upsert-rejects"))
+
+
+def copy_cells_to_index(index: DataFrame, cells: DataFrame, target_path: str, rejects_path: str) -> DataFrame:
+    """Merge every row of the wide-column shop table into the index and write it to ``target_path``.
+
+    Rows whose key is no usable id go to ``rejects_path``. Returns the written index.
+    """
+    accepted, rejected = split_updates(cells, "row_key")
+    _quarantine(rejected.select("row_key"), rejects_path)
+    shops = pivot_rows(accepted, SHOP_CELLS).withColumnRenamed("row_key", "shop_id")
+    shops = shops.withColumn("shop_address", F.when(F.col("shop_address").isNotNull(), F.array("shop_address")))
+    return _write_index(copy_rows(index, shops, "shop_id", list(SHOP_CELLS)), target_path)
+
+
+def cells_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop index after the whole wide-column shop table was copied into it."""
+    cells = read_table(spark, data_dir, "wide_cells")
+    merged = copy_cells_to_index(document_upsert(spark, data_dir), cells, work_dir(spark, "shop-index"), work_dir(spark, "cell-rejects"))
+    return merged.select("shop_id", *SHOP_FIELDS)
 
 
 def upsert_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates without a usable shop id, one per seq, quarantined to their own table."""
     _, rejected = split_updates(_docs(spark, data_dir), "shop_id")
-    path = work_dir(spark, "upsert-rejects")
-    rejected.select("seq", "shop_id").distinct().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _quarantine(rejected.select("seq", "shop_id"), work_dir(spark, "upsert-rejects"))
 
 
 def json_to_struct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,49 @@ SELECT * FROM crawl_coupons
 """
 
 
+COUPON_CATALOG_SQL = f"""
+WITH parent AS ({INDUSTRY_PARENT_MAP_SQL}), sub AS ({INDUSTRY_SUB_MAP_SQL})
+SELECT c.src_coupon_no, c.coupon_nm, c.coupon_st, c.coupon_valid_dt_st, c.coupon_valid_dt_end,
+       b.BRAND_ID AS brand_no, brand.brand_nm, b.BUSS_DIST_CD AS area_no, area.area_nm, area.prov_cd, area.city_cd, area.county_cd,
+       COALESCE(sub.industry_no, own.industry_no) AS industry_no, COALESCE(above.industry_nm, own.industry_nm) AS industry_nm,
+       sub.industry_sub_no, sub.industry_sub_nm
+FROM bill_feed b JOIN ({COUPON_BILL_MAP_SQL}) c ON c.src_coupon_no = b.BILL_ID
+LEFT JOIN ({BRAND_MAP_SQL}) brand ON brand.brand_no = b.BRAND_ID
+LEFT JOIN ({BUSINESS_AREA_MAP_SQL}) area ON area.area_no = b.BUSS_DIST_CD
+LEFT JOIN sub ON sub.industry_sub_no = b.MCHNT_PARA_ID
+LEFT JOIN parent above ON above.industry_no = sub.industry_no
+LEFT JOIN parent own ON own.industry_no = b.MCHNT_PARA_ID
+"""
+
+FEED_ORPHANS_SQL = """
+SELECT 'bill_feed' AS feed, BILL_ID AS row_id, 'BRAND_ID' AS field, BRAND_ID AS code
+FROM bill_feed WHERE BRAND_ID IS NOT NULL AND NOT EXISTS (FROM brand_feed k WHERE k.BRAND_ID = bill_feed.BRAND_ID)
+UNION ALL SELECT 'bill_feed', BILL_ID, 'BUSS_DIST_CD', BUSS_DIST_CD
+FROM bill_feed WHERE BUSS_DIST_CD IS NOT NULL AND NOT EXISTS (FROM biz_districts k WHERE k.BUSS_DIST_CD = bill_feed.BUSS_DIST_CD)
+UNION ALL SELECT 'bill_feed', BILL_ID, 'MCHNT_PARA_ID', MCHNT_PARA_ID
+FROM bill_feed WHERE MCHNT_PARA_ID IS NOT NULL AND NOT EXISTS (FROM merchant_params k WHERE k.MCHNT_PARA_ID = bill_feed.MCHNT_PARA_ID)
+UNION ALL SELECT 'merchant_params', MCHNT_PARA_ID, 'MCHNT_PARA_PARENT_ID', MCHNT_PARA_PARENT_ID
+FROM merchant_params p WHERE MCHNT_PARA_PARENT_ID IS NOT NULL
+  AND NOT EXISTS (FROM merchant_params k WHERE k.MCHNT_PARA_ID = p.MCHNT_PARA_PARENT_ID AND k.MCHNT_PARA_PARENT_ID IS NULL)
+"""
+
+# Days on which an area's number of live coupons changes, and the number from then on.
+COUPON_TIMELINE_SQL = """
+WITH live AS (
+  SELECT BUSS_DIST_CD AS area_no, VALID_BEGIN_DT - DATE '1970-01-01' AS a, VALID_END_DT - DATE '1970-01-01' + 1 AS b
+  FROM bill_feed WHERE BILL_ST = '2' AND VALID_BEGIN_DT <= VALID_END_DT
+), change AS (
+  SELECT area_no, day, SUM(n) AS n FROM (SELECT area_no, a AS day, 1 AS n FROM live UNION ALL SELECT area_no, b, -1 FROM live)
+  GROUP BY ALL HAVING SUM(n) <> 0
+), span AS (
+  SELECT area_no, day, LEAD(day) OVER w AS until, SUM(n) OVER w AS coupons FROM change WINDOW w AS (PARTITION BY area_no ORDER BY day)
+)
+SELECT area_no, DATE '1970-01-01' + CAST(day AS INTEGER) AS from_day, DATE '1970-01-01' + CAST(until - 1 AS INTEGER) AS to_day,
+       CAST(coupons AS BIGINT) AS coupons
+FROM span WHERE coupons > 0
+"""
+
+
 def _write_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = work_dir(spark, label)
     df.write.mode("overwrite").parquet(path)
@@ -218,3 +261,22 @@ def industry_sub_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant sub-parameters in the sub-industry layout; written and read back."""
     params = read_table(spark, data_dir, "merchant_params")
     return _write_table(spark, apply_mapping(params, ops.INDUSTRY_SUB), "sub-industries")
+
+
+def _merchant_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("bill_feed", "brand_feed", "biz_districts", "merchant_params")]
+
+
+def coupon_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bill-system coupon with the names of its brand, area and industry; written and read back."""
+    return _write_table(spark, ops.coupon_catalog(*_merchant_feeds(spark, data_dir)), "catalog")
+
+
+def feed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes in the merchant feeds that refer to nothing, to be looked at before loading them."""
+    return ops.feed_orphans(*_merchant_feeds(spark, data_dir))
+
+
+def coupon_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of days on which an area offers the same number of valid coupons."""
+    return ops.live_spans(read_table(spark, data_dir, "bill_feed"))

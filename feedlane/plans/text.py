@@ -32,6 +32,19 @@ FROM terms, n GROUP BY term
 """
 
 
+# Each description's five words of greatest TF-IDF weight.
+COUPON_KEYWORDS_SQL = f"""
+WITH words AS (
+  SELECT _id, word, COUNT(*) AS tf FROM (SELECT _id, UNNEST(tokens) AS word FROM ({TOKENIZE_SQL})) WHERE word <> '' GROUP BY ALL
+), weighed AS (
+  SELECT _id, word, tf, tf * ln(((SELECT COUNT(description) FROM crawl_coupons) + 1) / (COUNT(*) OVER (PARTITION BY word) + 1)) AS weight FROM words
+)
+SELECT _id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS rank, word, tf, weight FROM weighed
+WINDOW w AS (PARTITION BY _id ORDER BY round(weight, 9) DESC, word)
+QUALIFY ROW_NUMBER() OVER w <= 5
+"""
+
+
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tokenized(read_table(spark, data_dir, "crawl_coupons"), "_id", "description")
 
@@ -62,3 +75,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def idf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency and IDF weight of every distinct description token."""
     return ops.term_document_frequency(_tokens(spark, data_dir))
+
+
+def coupon_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most telling words of each coupon description."""
+    return ops.keywords(_tokens(spark, data_dir), "_id", 5)
