@@ -36,9 +36,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     the components and at most as many edges as before. Self-loops and repeated edges are
     allowed; an edge with a null end is left out. An empty table gives an empty table.
     """
-    now = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(F.col(a).isNotNull() & F.col(b).isNotNull())
-    nodes = now
-    now = staged(now.filter("u <> v").distinct(), "edges")
+    known = edges.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+    nodes = staged(known.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "edges")
+    now = nodes.filter("u <> v")
     before = None
     while True:
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -18,6 +18,8 @@ from feedlane.llm.components import connected_components, staged
 from feedlane.llm.texts import SPACES, lower_words, mix, row_starts, text_slices, word_hashes
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Items whose visiting orders are in memory together.
+ITEMS_AT_ONCE = 1 << 14
 
 
 def shingle_sets(texts: list[bytes], width: int, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +50,14 @@ def super_min_hash(items: np.ndarray, counts: np.ndarray, slots: int) -> np.ndar
     """
     best = np.full((len(counts), slots), np.iinfo(np.uint32).max, np.uint32)
     rows = np.repeat(np.arange(len(counts)), counts)
+    for a in range(0, len(items), ITEMS_AT_ONCE):
+        _offer(best, items[a : a + ITEMS_AT_ONCE], rows[a : a + ITEMS_AT_ONCE])
+    return best
+
+
+def _offer(best: np.ndarray, items: np.ndarray, rows: np.ndarray) -> None:
+    """Lower the signatures in ``best`` by the offers of some items, each of which belongs to one of the rows."""
+    slots = best.shape[1]
     order = np.tile(np.arange(slots, dtype=np.uint16), (len(items), 1))
     for j in range(slots):
         if not len(items):
@@ -62,7 +72,6 @@ def super_min_hash(items: np.ndarray, counts: np.ndarray, slots: int) -> np.ndar
         going = (best.max(axis=1) >= np.uint32((j + 1) << 23))[rows]
         if not going.all():
             items, rows, order = items[going], rows[going], order[going]
-    return best
 
 
 def signatures(df: DataFrame, doc_id: str, text: str, width: int, bands: int, rows: int) -> DataFrame:
@@ -96,21 +105,19 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
     return signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
 
 
-def _forest(sets: list[np.ndarray], ids: list, blocks: np.ndarray, percent: int) -> list[tuple]:
-    """Links of a spanning forest over the sets of one group (or of two blocks of it)."""
-    sizes = np.array([len(s) for s in sets])
-    parent = np.arange(len(sets))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
+def spanning_links(sets: list[np.ndarray], ids: list, blocks: np.ndarray, percent: int) -> list[tuple]:
+    """Links that connect the sets of one group as all its links do, without listing all of them.
 
+    Sets come by size. Sets of two blocks are only compared across these. Tiles of sets that
+    earlier links connect already are not compared, so many near copies of one text cost a
+    comparison with a few of them each.
+    """
+    sizes, group, links = np.array([len(s) for s in sets]), np.arange(len(sets)), []
+    across = blocks[0] != blocks[-1]
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     shared = np.bincount(column) > 1  # a shingle of one text alone is in no intersection
     place = np.cumsum(shared) - 1
-    starts, width, links = row_starts(sizes), int(shared.sum()), []
+    starts, width = row_starts(sizes), int(shared.sum())
     tile = max(1, min(512, (8 << 20) // max(width, 1)))
 
     def dense(a: int, b: int) -> np.ndarray:
@@ -120,18 +127,25 @@ def _forest(sets: list[np.ndarray], ids: list, blocks: np.ndarray, percent: int)
         return out
 
     for a in range(0, len(sets), tile):
-        left = dense(a, min(a + tile, len(sets)))
+        left, end = None, min(a + tile, len(sets))
         for b in range(a, len(sets), tile):
-            if sizes[a : a + tile].max() * 100 < percent * sizes[b : b + tile].min():
-                continue  # sorted by size: too different for the threshold
-            right = left if a == b else dense(b, min(b + tile, len(sets)))
-            both = np.rint(left @ right.T).astype(np.int64)
-            union = sizes[a : a + tile, None] + sizes[None, b : b + tile] - both
-            for i, j in np.argwhere(100 * both >= percent * union):
-                i, j = int(i) + a, int(j) + b
-                if i < j and (p := root(i)) != (q := root(j)):
-                    parent[max(p, q)] = min(p, q)
-                    links.append((ids[i], ids[j]))
+            stop = min(b + tile, len(sets))
+            if sizes[a:end].max() * 100 < percent * sizes[b:stop].min():
+                break  # sorted by size: too different for the threshold, and so are all that follow
+            if (group[a:end] == group[a]).all() and (group[b:stop] == group[a]).all() or across and blocks[a] == blocks[stop - 1]:
+                continue
+            left = dense(a, end) if left is None else left
+            both = np.rint(left @ (left if a == b else dense(b, stop)).T).astype(np.int64)
+            near = 100 * both >= percent * (sizes[a:end, None] + sizes[None, b:stop] - both)
+            if across:
+                near &= blocks[a:end, None] != blocks[None, b:stop]
+            for i in np.flatnonzero(near.any(axis=1)):
+                partners = b + np.flatnonzero(near[i])
+                for other in np.unique(group[partners], return_index=True)[1]:
+                    j = int(partners[other])
+                    if group[j] != group[a + i]:
+                        links.append((ids[a + i], ids[j]))
+                        group[group == group[j]] = group[a + i]
     return links
 
 
@@ -166,7 +180,7 @@ def verified_links(df: DataFrame, groups: DataFrame, doc_id: str, text: str, wid
 
     def compare(table: pa.Table) -> pa.Table:
         rows = sorted(zip(table["shingles"].to_pylist(), table["doc_id"].to_pylist(), table["block"].to_pylist(), strict=True), key=lambda r: (len(r[0]), r[1]))
-        links = _forest([np.frombuffer(r[0], np.uint64) for r in rows], [r[1] for r in rows], np.array([r[2] for r in rows]), percent)
+        links = spanning_links([np.frombuffer(r[0], np.uint64) for r in rows], [r[1] for r in rows], np.array([r[2] for r in rows]), percent)
         ids = table["doc_id"].type
         return pa.table({"a": pa.array([x for x, _ in links], ids), "b": pa.array([y for _, y in links], ids)})
 

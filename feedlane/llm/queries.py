@@ -81,9 +81,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    """What is left of every document without passages of 400 bytes that occur elsewhere.
+
+    ``text`` is what is left as text; a character that was cut in two reads as U+FFFD.
+    """
     rest = remove_repeats(read_table(spark, data_dir, "documents"))
-    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def run_digests(documents: DataFrame) -> DataFrame:

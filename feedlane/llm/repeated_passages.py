@@ -20,8 +20,8 @@ from feedlane.llm.components import staged
 from feedlane.llm.suffix_array import repeated_starts
 from feedlane.llm.texts import SPACES, mix, row_starts, text_slices, word_hashes
 
-#: Bytes under one hash. A longer hash is shared by fewer unrelated passages.
-GRAM = 128
+#: Bytes under one hash, and words where words are compared. A longer hash is shared by fewer unrelated passages.
+GRAM, WORD_GRAM = 128, 16
 
 #: A word: what stands between white space, and each kana or ideograph by itself.
 WORD = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|(?:[^%s\xe3-\xe9]|[\xe3-\xe9](?![\x80-\xbf]{2}))+" % SPACES)
@@ -29,31 +29,36 @@ _IDEOGRAPH = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}")
 _TABLE = bytes(32 if b in SPACES else b for b in range(256))
 
 Span = tuple[int, int]
-Encoder = Callable[[list[bytes]], list[bytes]]
+#: Turns texts into the items that are compared, such as their bytes or hashes of their words.
+Encoder = Callable[[list[bytes]], list[np.ndarray]]
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position on (the end is padded with zeros)."""
-    value, width = np.concatenate([data, np.zeros(GRAM, np.uint8)]).astype(np.uint64) + np.uint64(1), 1
-    while width < GRAM:
+def as_bytes(texts: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(t, np.uint8) for t in texts]
+
+
+def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` items (a power of two) from each position on; the end is padded with zeros."""
+    value, width = np.concatenate([data, np.zeros(gram, data.dtype)]).astype(np.uint64) + np.uint64(1), 1
+    while width < gram:
         value = value[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + (value[width:] ^ (value[width:] >> np.uint64(29)))
         width *= 2
     return mix(value)[: len(data)]
 
 
-def cut_segments(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def cut_segments(texts: list[np.ndarray], length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Segments of all texts: text number, first position, last start, and shard key.
 
-    Each position with ``length`` bytes left belongs to one segment: neighbours whose
-    stretches have the same least gram. The segment reaches ``length`` bytes past its last
+    Each position with ``length`` items left belongs to one segment: neighbours whose
+    stretches have the same least gram. The segment reaches ``length`` items past its last
     start. The key is that gram's hash, so it depends on the stretch alone.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    data = np.concatenate(texts)
     ends = np.cumsum([len(t) for t in texts])
     of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     place = np.uint64((1 << max(len(data), 1).bit_length()) - 1)
-    hashes = gram_hashes(data)
-    least, width, window = (hashes & ~place) | np.arange(len(data), dtype=np.uint64), 1, length - GRAM + 1
+    hashes = gram_hashes(data, gram)
+    least, width, window = (hashes & ~place) | np.arange(len(data), dtype=np.uint64), 1, length - gram + 1
     while width < window:
         step = min(width, window - width)
         least = np.minimum(least, np.concatenate([least[step:], np.full(min(step, len(least)), np.iinfo(np.uint64).max)]))
@@ -69,14 +74,14 @@ def cut_segments(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
     return text, starts[heads] - begin, last - begin, hashes[anchor[heads]].view(np.int64)
 
 
-def segments(df: DataFrame, length: int, encode: Encoder = list) -> DataFrame:
-    """One row per segment of each text, with a digest of its bytes instead of them."""
+def segments(df: DataFrame, length: int, encode: Encoder, gram: int) -> DataFrame:
+    """One row per segment of each text, with a digest of its items instead of them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, "text"):
-            texts = encode(texts)
-            text, first, last, key = cut_segments(texts, length)
-            digest = np.array([xxhash.xxh3_64_intdigest(texts[t][a : b + length]) for t, a, b in zip(text, first, last, strict=True)], np.uint64).view(np.int64)
+        for batch, texts in text_slices(batches, "text", 1 << 20):
+            items = encode(texts)
+            text, first, last, key = cut_segments(items, length, gram)
+            digest = np.array([xxhash.xxh3_64_intdigest(items[t][a : b + length]) for t, a, b in zip(text, first, last, strict=True)], np.uint64).view(np.int64)
             arrays = [batch.column(0).take(pa.array(text)), *map(pa.array, (first.astype(np.int32), last.astype(np.int32), key, digest))]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "first", "last", "shard", "digest"])
 
@@ -88,19 +93,20 @@ def _with_bytes(df: DataFrame, wanted: DataFrame, length: int, encode: Encoder)
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "shard", "digest", "kinds")).alias("cuts"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, "text"):
-            rows = [(c["shard"], c["digest"], t[c["first"] : c["last"] + length], c["kinds"]) for t, cuts in zip(encode(texts), batch.column(1).to_pylist(), strict=True) for c in cuts]
+        for batch, texts in text_slices(batches, "text", 1 << 20):
+            rows = [(c["shard"], c["digest"], t[c["first"] : c["last"] + length].tobytes(), c["kinds"]) for t, cuts in zip(encode(texts), batch.column(1).to_pylist(), strict=True) for c in cuts]
             columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.int64()), strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in columns], ["shard", "digest", "part", "kinds"])
 
     return df.join(lists, "doc_id").select("text", "cuts").mapInArrow(read, "shard long, digest long, part binary, kinds long")
 
 
-def _sort_shards(parts: DataFrame, length: int, block: int) -> DataFrame:
+def _sort_shards(parts: DataFrame, length: int, item: int, block: int) -> DataFrame:
     """Ranges of repeated starts in each distinct segment, found by suffix arrays.
 
     Segments come ordered by shard key, and whole shards are gathered up to about
-    ``block`` bytes for each array.
+    ``block`` bytes for each array. Items have ``item`` bytes; equal bytes that start inside
+    an item are no equal items.
     """
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +115,8 @@ def _sort_shards(parts: DataFrame, length: int, block: int) -> DataFrame:
 
         def found() -> pa.RecordBatch:
             out = []
-            for (shard, digest, _), starts in zip(rows, repeated_starts([r[2] for r in rows], length), strict=True):
+            for (shard, digest, _), starts in zip(rows, repeated_starts([r[2] for r in rows], length * item), strict=True):
+                starts = starts[starts % item == 0] // item
                 for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else ():
                     out.append((shard, digest, int(run[0]), int(run[-1])))
             columns = zip(*out, strict=True) if out else [[]] * 4
@@ -129,11 +136,11 @@ def _sort_shards(parts: DataFrame, length: int, block: int) -> DataFrame:
     return ordered.mapInArrow(sort, "shard long, digest long, a int, b int")
 
 
-def _match_strings(parts: DataFrame, length: int) -> DataFrame:
+def _match_strings(parts: DataFrame, length: int, item: int) -> DataFrame:
     """The same ranges as :func:`_sort_shards`, for shards too large for one array.
 
     At the edge of a passage that very many texts share, each text has a segment of its own
-    in one shard. Here every string of ``length`` bytes in such segments is a row, and its
+    in one shard. Here every string of ``length`` items in such segments is a row, and its
     hash is counted, so no task holds a shard. Equal strings lie equally far from the
     shard's gram, so none occurs twice in one segment.
     """
@@ -142,7 +149,7 @@ def _match_strings(parts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 some = batch.slice(i, 1000)
-                strings = [[xxhash.xxh3_64_intdigest(p[a : a + length]) for a in range(len(p) - length + 1)] for p in some.column(2).to_pylist()]
+                strings = [[xxhash.xxh3_64_intdigest(p[a : a + length * item]) for a in range(0, len(p) - length * item + 1, item)] for p in some.column(2).to_pylist()]
                 of = pa.array(np.repeat(np.arange(len(some)), [len(s) for s in strings]))
                 start = np.concatenate([np.arange(len(s), dtype=np.int32) for s in strings])
                 hashes = np.concatenate([np.array(s, np.uint64) for s in strings]).view(np.int64)
@@ -173,7 +180,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     ignored. An empty table gives an empty result.
     """
     texts = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return _cut_out(texts, repeated_spans(texts, length, block))
+    return _cut_out(texts, repeated_spans(texts, length, 1, block, as_bytes, GRAM))
 
 
 def remove_repeated_words(df: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 51, block: int = 2 << 20) -> DataFrame:
@@ -181,31 +188,31 @@ def remove_repeated_words(df: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Returns the columns of :func:`remove_repeats`, and judges texts as it does, but by
     :data:`WORD` and not by byte: how long the words are and which white space parts them
-    doesn't count, and only whole words go. ``words`` is 17 at least.
+    doesn't count, and only whole words go. ``words`` is 16 at least.
     """
     texts = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return _cut_out(texts, repeated_spans(texts, 8 * words, block, _words_as_numbers), _word_spans)
+    return _cut_out(texts, repeated_spans(texts, words, 8, block, _words_as_numbers, WORD_GRAM), _word_spans)
 
 
-def _words_as_numbers(texts: list[bytes]) -> list[bytes]:
-    """The same texts with a hash of eight bytes in place of each word."""
+def _words_as_numbers(texts: list[bytes]) -> list[np.ndarray]:
+    """A hash of each word of each text."""
     hashes, counts = word_hashes([_IDEOGRAPH.sub(rb" \g<0> ", t) for t in texts], _TABLE)
     ends = row_starts(counts)
-    return [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return [hashes[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
 def _word_spans(text: bytes, spans: list[Span]) -> list[Span]:
-    """Where the words lie in ``text`` whose hashes the spans cover whole."""
+    """Where the words lie in ``text`` that the spans cover."""
     places = [m.span() for m in WORD.finditer(text)] if spans else []
-    return [(places[-(-a // 8)][0], places[b // 8 - 1][1]) for a, b in spans]
+    return [(places[a][0], places[b - 1][1]) for a, b in spans]
 
 
-def repeated_spans(texts: DataFrame, length: int, block: int, encode: Encoder = list) -> DataFrame:
-    """The byte ranges (``spans``) of each ``doc_id`` that repeated strings of ``length`` bytes cover; they can overlap.
+def repeated_spans(texts: DataFrame, length: int, item: int, block: int, encode: Encoder, gram: int) -> DataFrame:
+    """The ranges (``spans``) of each ``doc_id`` that repeated strings of ``length`` items cover; they can overlap.
 
-    Texts are compared, and ranges counted, in the form that ``encode`` gives them.
+    ``encode`` turns texts into items of ``item`` bytes, in which ranges are counted.
     """
-    cut = staged(segments(texts, length, encode), "segments")
+    cut = staged(segments(texts, length, encode, gram), "segments")
     distinct = cut.groupBy("shard", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
     shards = distinct.groupBy("shard").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).filter("all > 1")
     known = staged(distinct.join(shards, "shard").select("shard", "digest", "n", "kinds", "one.*"), "repeated-segments")
@@ -213,8 +220,8 @@ def repeated_spans(texts: DataFrame, length: int, block: int, encode: Encoder =
     copies = known.filter("n > 1").select("shard", "digest", F.lit(0).alias("a"), (F.col("last") - F.col("first")).alias("b"))
     several = known.filter("kinds > 1").select("doc_id", "first", "last", "shard", "digest", "kinds")
     parts = staged(_with_bytes(texts, several, length, encode), "segment-bytes")
-    crowded = F.col("kinds") * 2 * length > block
-    matched = _match_strings(parts.filter(crowded), length).unionByName(_sort_shards(parts.filter(~crowded).drop("kinds"), length, block))
+    crowded = F.col("kinds") * 2 * length * item > block
+    matched = _match_strings(parts.filter(crowded), length, item).unionByName(_sort_shards(parts.filter(~crowded).drop("kinds"), length, item, block))
     single = known.filter("n = 1").select("shard", "digest")
     runs = staged(copies.unionByName(matched.join(single, ["shard", "digest"], "left_semi")), "repeated-runs")
     spans = cut.join(runs, ["shard", "digest"]).select("doc_id", (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b") + length).alias("b"))
