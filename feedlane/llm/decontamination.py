@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlane.llm.components import staged
 from feedlane.llm.texts import NOT_ALNUM, lower_words, text_slices
 
 _TABLE = lower_words(NOT_ALNUM)
@@ -89,18 +91,6 @@ def merge_spans(spans: Iterable[Iterable[int]]) -> list[list[int]]:
     return out
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int) -> Iterator[list[tuple]]:
-    block, size = [], 0
-    for item, words in benchmark.select(item_id, text).filter(F.col(item_id).isNotNull() & F.col(text).isNotNull()).toLocalIterator():
-        block.append((item, words))
-        size += len(words)
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def decontaminate(
     df: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", width: int = 13, percent: int = 5, block_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -111,43 +101,56 @@ def decontaminate(
     ``contaminated`` (some word is marked, and marked words are ``percent`` % or more).
 
     The benchmark is taken in blocks of about ``block_bytes`` characters, each held against
-    all documents, so a task holds one block's windows per step whatever its size.
-    Frequencies that choose the rarest words count all documents.
+    all documents. The driver and each task hold one block's windows at a time, whatever the
+    benchmark's size. Frequencies that choose the rarest words count all documents.
 
-    A null text has no words. Items without id, text or words are ignored; an empty
-    benchmark marks nothing. Repeated rows are judged each. Other columns are ignored.
+    A null or empty text has no words. Items without id, text or words are ignored; an empty
+    benchmark marks nothing, and no documents give no rows. Ids of documents must be unique.
+    Other columns are ignored.
     """
     id_type, item_type = df.schema[doc_id].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
-    documents = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    spans_type = "array<array<int>>"
-    none = [F.lit(0).cast("long").alias("n_words"), F.array().cast(spans_type).alias("spans"), F.array().cast(f"array<{item_type}>").alias("items")]
-    found = documents.select("*", *none)
-    schema = f"doc_id {id_type}, text string, n_words long, spans {spans_type}, items array<{item_type}>"
-    for block in [*_blocks(benchmark, item_id, item_text, block_bytes)] or [[]]:
-        windows = item_windows(block, width)
+    documents = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(None).cast(item_type).alias("item"))
+    schema = f"doc_id {id_type}, n_words long, spans array<array<int>>, items array<{item_type}>"
+    known = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).dropna()
+    blocks = (known.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
+    parts = []
+    for block in range(blocks):
+        windows = item_windows(known.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect(), width)
         frequency = document_frequencies(documents, "text", frozenset(w for window in windows for w in window)) if windows else {}
         shared = df.sparkSession.sparkContext.broadcast((prefix_index(windows, frequency), windows))
-        found = found.mapInArrow(_marker(shared), schema)
+        marked = documents.mapInArrow(_marker(shared), schema)
+        if blocks > 1:
+            marked = staged(marked.filter(F.size("spans") > 0) if block else marked, "marks")
+            shared.unpersist()
+        parts.append(marked)
+    found = parts[0] if blocks == 1 else _merged(parts)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     found = found.select("doc_id", "n_words", hit.alias("n_hit"), "items", "spans")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
 
 
+def _merged(parts: list[DataFrame]) -> DataFrame:
+    """The marks of all blocks; the first part has a row for each document."""
+
+    def merge(column: pa.Array) -> pa.Array:
+        return pa.array([merge_spans(spans) for spans in column.to_pylist()], column.type)
+
+    rows = reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    )
+    return rows.withColumn("spans", F.arrow_udf(merge, "array<array<int>>")("spans"))
+
+
 def _marker(shared):
-    """Adds one block's marks to those that earlier blocks have made."""
+    """Finds the windows of one block in texts."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, windows = shared.value
         for batch, texts in text_slices(batches, "text"):
-            before = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)
-            sizes, spans, items = [], [], []
-            for t, (old_spans, old_items) in zip(texts, before, strict=True):
-                words = words_of(t)
-                new_spans, new_items = find_windows(words, index, windows)
-                sizes.append(len(words))
-                spans.append(merge_spans([*old_spans, *new_spans]))
-                items.append(sorted({*old_items, *new_items}))
-            arrays = [pa.array(sizes, pa.int64()), pa.array(spans, batch.column(3).type), pa.array(items, batch.column(4).type)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *arrays], batch.schema.names)
+            words = [words_of(t) for t in texts]
+            spans, items = zip(*(find_windows(w, index, windows) for w in words), strict=True)
+            owners = pa.array(map(sorted, items), pa.list_(batch["item"].type))
+            columns = [batch["doc_id"], pa.array(map(len, words), pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int32()))), owners]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "spans", "items"])
 
     return mark

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlane.llm.texts import free_name
+
 #: Phrases of page furniture; a line with one of them is dropped.
 BOILERPLATE = (
     "accept all cookies", "all rights reserved", "back to top", "click here", "cookie policy", "enable javascript", "log in to", "lorem ipsum",
@@ -88,21 +90,23 @@ def apply_quality_rules(df: DataFrame, text: str = "text", least_words: int = 10
     (not failed, and at most ``most_lost`` % of the characters lost with bad lines).
 
     A null text counts as empty, which fails. Columns of these names are replaced, all
-    others stay.
+    others stay. An empty table gives an empty result.
     """
+    words_name, lines_name = free_name(df, "words"), free_name(df, "lines")
+    all_words, all_lines = F.col(words_name), F.col(lines_name)
     value = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(value, "\n")
-    rows = df.withColumn("_words", F.array_remove(F.split(value, _SPACE), ""))
-    rows = rows.withColumn("_lines", F.filter(lines, lambda x: x.rlike("[^ \\t\\n\\x0B\\f\\r]")))
-    rows = rows.withColumn("clean_text", F.array_join(F.filter("_lines", good_line), "\n"))
+    rows = df.withColumn(words_name, F.array_remove(F.split(value, _SPACE), ""))
+    rows = rows.withColumn(lines_name, F.filter(lines, lambda x: x.rlike("[^ \\t\\n\\x0B\\f\\r]")))
+    rows = rows.withColumn("clean_text", F.array_join(F.filter(all_lines, good_line), "\n"))
     rows = rows.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_words": F.size(all_words).cast("long"),
+        "word_chars": F.length(F.array_join(all_words, "")).cast("long"),
         "n_symbols": _symbols(value).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_words")),
+        "n_dup_lines": (F.size(all_lines) - F.size(F.array_distinct(all_lines))).cast("long"),
+        "n_repeat_words": repeated_words(all_words),
     })
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     left = F.length(F.regexp_replace("clean_text", _SPACE, ""))
     rows = rows.withColumn("base_failed", failed)
-    return rows.withColumn("kept", ~F.col("base_failed") & (100 * left >= (100 - most_lost) * F.col("word_chars"))).drop("_words", "_lines")
+    return rows.withColumn("kept", ~F.col("base_failed") & (100 * left >= (100 - most_lost) * F.col("word_chars"))).drop(words_name, lines_name)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlane.llm.texts import text_slices
+from feedlane.llm.texts import free_name, text_slices
 
 
 def _bytes(chars: str) -> np.ndarray:
@@ -123,8 +123,8 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text", thresh
     """Adds ``score`` (0 to 1, higher: good quality likelier) and ``predicted`` (1 from ``threshold`` on).
 
     Null and empty texts are scored as texts without words. Other columns stay; columns
-    named ``score`` or ``predicted`` are replaced.
+    named ``score`` or ``predicted`` are replaced. An empty table gives an empty result.
     """
-    rows = df.drop("score", "predicted").withColumn("_x", _features(F.col(text)))
-    rows = rows.withColumn("score", model.score(F.col("_x"))).drop("_x")
+    own = free_name(df, "features")
+    rows = df.withColumn(own, _features(F.col(text))).withColumn("score", model.score(F.col(own))).drop(own)
     return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACES = b" \t\n\x0b\x0c\r"
 #: Everything in ASCII that is neither a letter nor a digit.
@@ -83,3 +84,11 @@ def word_hashes(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarra
 def row_starts(counts: np.ndarray) -> np.ndarray:
     """Where each row's items begin in the concatenation, with the total at the end."""
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``df`` has, however its letters are cased."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

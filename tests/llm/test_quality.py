@@ -111,3 +111,12 @@ def test_quality_of_odd_texts(spark, documents, empty):
     assert score_quality(empty, model).count() == 0
     with pytest.raises(ValueError):
         fit_quality_model(spark.createDataFrame([(1, "x")], "quality int, text string"))
+
+
+def test_callers_columns_stay(spark):
+    names = ["_words", "_lines", "_x", "_guess", "words", "lines", "features", "guess"]
+    rows = spark.createDataFrame([(1, "ab cd", "xx", *range(8)), (0, "éü", "yy", *range(8))], f"quality int, text string, lang string, {', '.join(f'{n} int' for n in names)}")
+    model, languages = fit_quality_model(rows), fit_language_model(rows, key="text")
+    for out in (apply_quality_rules(rows), score_quality(rows, model), predict_language(rows, languages)):
+        assert all([r[n] for n in names] == list(range(8)) for r in out.collect())
+        assert out.columns[: len(rows.columns)] == rows.columns
