@@ -33,10 +33,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = 2 <<
     Yields each run with its texts as UTF-8 bytes; a null text is empty.
     """
     for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text)).cast(pa.large_binary())
+        column = batch[text]
         first, size, texts = 0, 0, []
-        for i, value in enumerate(column):
-            data = value.as_py() or b""
+        values = (v.as_py() for a in range(0, len(column), 256) for v in column.slice(a, 256).cast(pa.large_binary()))
+        for i, value in enumerate(values):
+            data = value or b""
             if texts and size + len(data) > limit:
                 yield batch.slice(first, i - first), texts
                 first, size, texts = i, 0, []
@@ -44,6 +45,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = 2 <<
             size += len(data)
         if texts:
             yield batch.slice(first), texts
+    pa.default_memory_pool().release_unused()  # a worker goes on to other tasks
 
 
 @lru_cache(maxsize=2)
@@ -72,12 +74,12 @@ def word_hashes(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarra
     stops = np.cumsum([len(t) + 1 for t in texts])
     counts = np.diff(np.searchsorted(starts, stops, "right"), prepend=0) if len(texts) else np.zeros(0, np.int64)
     out = np.empty(len(starts), np.uint64)
-    for i in range(0, len(starts), 1 << 18):
-        a, b = starts[i : i + (1 << 18)], ends[i : i + (1 << 18)]
+    for i in range(0, len(starts), 1 << 14):  # few words at once, whose bytes fit into the processor's cache
+        a, b = starts[i : i + (1 << 14)], ends[i : i + (1 << 14)]
         part = data[a[0] : b[-1]].astype(np.uint64) + np.uint64(1)
         up, down = _powers(max(16, int(len(part)).bit_length()))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * up[: len(part)])])
-        out[i : i + (1 << 18)] = (total[b - a[0]] - total[a - a[0]]) * down[a - a[0]]
+        out[i : i + (1 << 14)] = (total[b - a[0]] - total[a - a[0]]) * down[a - a[0]]
     return mix(out), counts
 
 

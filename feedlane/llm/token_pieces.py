@@ -32,7 +32,7 @@ class Pieces:
     At ``limit`` remembered pieces the rest is forgotten, which bounds the memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], known: dict | None = None, limit: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[str]], list], known: dict | None = None, limit: int = 1 << 18):
         self.encode, self.known, self.limit = encode, known or {}, limit
         self.memory = dict(self.known)
 
