@@ -37,9 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     labelled = docs.filter("lang is not null and text is not null")
     if labelled.isEmpty():
         return docs.filter(F.col("text").rlike("\\p{L}"))
-    guessed = predict_language(docs.select("doc_id", "text"), fit_language_model(docs))
-    known = guessed.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("familiar") >= LEAST_FAMILIAR))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    guessed = predict_language(docs.select("text", F.struct(*docs.columns).alias("document")), fit_language_model(docs))
+    return guessed.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("familiar") >= LEAST_FAMILIAR)).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
