@@ -143,3 +143,36 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
     return members.groupBy("topic", "hour").agg(
         F.sum("n").alias("messages"), rejected.alias("rejected"), F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("clicks"), F.count("emid").alias("members")
     )
+
+
+def sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each member: ``emid, started, ended, messages, clicks, topics``.
+
+    A valid message belongs to the session of the member's previous one, by timestamp, if it
+    follows by less than ``gap_minutes``. Messages of one minute always share a session, so they
+    are summed up first; a busy member then has at most one row a minute to put in order.
+    """
+    minute = F.floor(F.unix_micros("timestamp") / 60_000_000)
+    minutes = valid_clicks(messages, "timestamp").groupBy("emid", minute.alias("minute")).agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count("*").alias("messages"),
+        F.sum(F.col("clik_count").cast("bigint")).alias("clicks"), F.collect_set("topic").alias("topics"),
+    )
+    member = Window.partitionBy("emid").orderBy("minute")
+    pause = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(member))
+    visits = minutes.withColumn("opens", F.coalesce(pause >= gap_minutes * 60_000_000, F.lit(True)).cast("int"))
+    visits = visits.withColumn("visit", F.sum("opens").over(member))
+    return visits.groupBy("emid", "visit").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("messages").alias("messages"),
+        F.sum("clicks").alias("clicks"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("topics")))).alias("topics"),
+    ).drop("visit")
+
+
+def member_activity(messages: DataFrame) -> DataFrame:
+    """How busy each member is: ``emid, messages, active_days, last_day``.
+
+    Days are UTC days of the timestamps, numbered from 1970 on. Messages are counted per
+    member and day first.
+    """
+    day = F.floor(F.unix_micros("timestamp") / 86_400_000_000)
+    days = valid_clicks(messages, "timestamp").groupBy("emid", day.alias("day")).agg(F.count("*").alias("n"))
+    return days.groupBy("emid").agg(F.sum("n").alias("messages"), F.count("*").alias("active_days"), F.max("day").alias("last_day"))

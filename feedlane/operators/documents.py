@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Unicode White_Space property (Java regex syntax).
@@ -82,3 +82,33 @@ def upsert(
         as_update = index.select(id_column, *fields, F.col("last_seq").alias(seq_column), *carry)
         updates = as_update.unionByName(updates.select(id_column, *fields, seq_column, *carry))
     return merge_documents(updates, id_column, seq_column, fields, carry)
+
+
+def versions(updates: DataFrame, id_column: str, seq_column: str, fields: Sequence[str], chunk: int = 100_000) -> DataFrame:
+    """Every state that each document has had: id, ``version``, ``from_seq``, ``until_seq`` and the fields.
+
+    Updates merge as in :func:`merge_documents`. A version starts at a document's first update
+    and at each later one that changes a field; ``until_seq`` is where the next one starts, null
+    for the last. Row order and repeated rows don't matter.
+
+    A document may have any number of updates, so they are put in order in chunks of ``chunk``
+    sequence numbers. What a chunk starts from comes from one row for each chunk before it.
+    """
+    part, whole = Window.partitionBy(id_column, "_chunk").orderBy("_seq"), Window.partitionBy(id_column).orderBy("_chunk")
+    before, after = whole.rowsBetween(Window.unboundedPreceding, -1), whole.rowsBetween(1, Window.unboundedFollowing)
+    keys, carried = [id_column, "_chunk"], [f"_{f}" for f in fields]
+    rows = updates.select(id_column, F.col(seq_column).alias("_seq"), *fields).distinct().withColumn("_chunk", F.floor(F.col("_seq") / chunk))
+
+    last = rows.groupBy(*keys).agg(*[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("_seq"))).alias(f) for f in fields])
+    start = last.select(*keys, F.count("*").over(before).alias("_earlier"), *[F.last(f, ignorenulls=True).over(before).alias(f"_{f}") for f in fields])
+    states = rows.join(start, keys).withColumns({f: F.coalesce(F.last(f, ignorenulls=True).over(part), f"_{f}") for f in fields})
+    state, base = F.struct(*fields), F.struct(*[F.col(c).alias(f) for c, f in zip(carried, fields, strict=True)])
+    earlier = F.coalesce(F.lag(state).over(part), F.when(F.col("_earlier") > 0, base))
+    changed = states.withColumn("_new", earlier.isNull() | ~state.eqNullSafe(earlier)).where("_new").drop("_new", "_earlier", *carried)
+
+    chunks = changed.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_seq").alias("_first"))
+    chunks = chunks.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.min("_first").over(after).alias("_next"))
+    return changed.join(chunks, keys).select(
+        id_column, (F.col("_before") + F.row_number().over(part)).alias("version"), F.col("_seq").alias("from_seq"),
+        F.coalesce(F.lead("_seq").over(part), "_next").alias("until_seq"), *fields,
+    )

@@ -153,6 +153,15 @@ def _sum_by_centre(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
     return total[:-starts].reshape(starts, k, width + 1), total[-starts:]
 
 
+def standardised(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Adds ``features_array``: the columns with mean 0 and standard deviation 1; 0 where a column is constant."""
+    sums = df.agg(*[f(c).alias(f"{name}_{i}") for i, c in enumerate(columns) for name, f in (("mean", F.mean), ("sd", F.stddev_pop))]).first()
+    scaled = [
+        (F.col(c) - F.lit(sums[f"mean_{i}"])) / F.lit(sums[f"sd_{i}"]) if sums[f"sd_{i}"] else F.lit(0.0) for i, c in enumerate(columns)
+    ]
+    return df.withColumn("features_array", F.array(*scaled))
+
+
 def leaf_features(scored: DataFrame, trees: int, leaves: int, leaf_col: str = "leaves") -> DataFrame:
     """Adds ``features``: a 0/1 column for each leaf of each tree, from a vector of leaf numbers.
 

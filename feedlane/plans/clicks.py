@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.operators import clicks as ops
+from feedlane.operators.models import nearest_centre, standardised, train_kmeans
 from feedlane.session import work_dir
 from feedlane.sources.tables import read_table, table_path
 from feedlane.streaming.click_totals import ClickStreamPaths, Sink, run_to_end
@@ -124,6 +125,17 @@ LEFT JOIN ({VALID_CLICKS_SQL}) v USING (topic, "partition", "offset")
 GROUP BY 1, 2
 """
 
+# Visits that end after 30 minutes without a message.
+CLICK_SESSIONS_SQL = f"""
+WITH m AS (
+  SELECT *, COALESCE("timestamp" - LAG("timestamp") OVER (PARTITION BY emid ORDER BY "timestamp") >= INTERVAL 30 MINUTE, true) AS opens
+  FROM ({VALID_CLICKS_SQL})
+), s AS (SELECT *, SUM(CAST(opens AS INTEGER)) OVER (PARTITION BY emid ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS visit FROM m)
+SELECT emid, MIN("timestamp") AS started, MAX("timestamp") AS ended, COUNT(*) AS messages, CAST(SUM(clik_count) AS BIGINT) AS clicks,
+       list_sort(list_distinct(list(topic))) AS topics
+FROM s GROUP BY emid, visit
+"""
+
 # Ten largest totals, ties by emid.
 HOT_MEMBERS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC, emid) AS INTEGER) AS rank, emid, total
@@ -272,6 +284,31 @@ def click_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_traffic(_messages(spark, data_dir))
 
 
+def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each member over all topics; a visit ends after 30 minutes without a message."""
+    return ops.sessions(_messages(spark, data_dir))
+
+
+def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three groups of members by how often, on how many days and how recently they clicked.
+
+    k-means runs over the scaled logarithms of the three numbers; its centres are saved.
+    """
+    path = work_dir(spark, "member-activity")
+    ops.member_activity(_messages(spark, data_dir)).write.mode("overwrite").parquet(path)
+    members = spark.read.parquet(path)
+    today = members.agg(F.max("last_day")).first()[0]
+    members = members.withColumn("idle_days", (F.lit(today) - F.col("last_day")).cast("int")).drop("last_day")
+    logs = {"_messages": F.log("messages"), "_days": F.log("active_days"), "_idle": F.log1p("idle_days")}
+    points = standardised(members.withColumns(logs), list(logs))
+    centres = train_kmeans(points)
+    table = spark.createDataFrame(list(enumerate(centres)), "segment int, center array<double>")
+    table.write.mode("overwrite").parquet(work_dir(spark, "segment-centres"))
+    if not centres:
+        return members.withColumn("segment", F.lit(0))
+    return nearest_centre(points, centres).select("emid", "messages", "active_days", "idle_days", F.col("cluster").alias("segment"))
+
+
 def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each member's total as a keyed JSON record to the output topic folder; read it back."""
     from feedlane.operators.publish import publish_records, total_records

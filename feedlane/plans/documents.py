@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlane.functions.records import shop_attributes, shop_attributes_from_map
 from feedlane.operators.cells import pivot_rows
-from feedlane.operators.documents import copy_rows, split_updates, upsert
+from feedlane.operators.documents import copy_rows, split_updates, upsert, versions
 from feedlane.session import work_dir
 from feedlane.sources.tables import read_table
 
@@ -47,6 +47,26 @@ FROM u GROUP BY shop_id
 """
 
 
+# Documents after each update, and the updates that changed them.
+DOCUMENT_HISTORY_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT shop_id, seq, shop_name, shop_address, shop_time, phone, category_no, extra_json FROM shop_docs
+  WHERE shop_id IS NOT NULL AND NOT regexp_full_match(shop_id, '[\t\n\x0B\f\r\x{85}\p{Z}]*')
+), s AS (
+  SELECT shop_id, seq, LAST_VALUE(shop_name IGNORE NULLS) OVER w AS shop_name, LAST_VALUE(shop_address IGNORE NULLS) OVER w AS shop_address,
+         LAST_VALUE(shop_time IGNORE NULLS) OVER w AS shop_time, LAST_VALUE(phone IGNORE NULLS) OVER w AS phone,
+         LAST_VALUE(category_no IGNORE NULLS) OVER w AS category_no, LAST_VALUE(extra_json IGNORE NULLS) OVER w AS extra_json
+  FROM u WINDOW w AS (PARTITION BY shop_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), c AS (
+  SELECT *, (shop_name, shop_address, shop_time, phone, category_no, extra_json) AS doc FROM s
+), v AS (
+  SELECT *, ROW_NUMBER() OVER w = 1 OR doc IS DISTINCT FROM LAG(doc) OVER w AS changed FROM c WINDOW w AS (PARTITION BY shop_id ORDER BY seq)
+)
+SELECT shop_id, ROW_NUMBER() OVER w AS version, seq AS from_seq, LEAD(seq) OVER w AS until_seq,
+       shop_name, shop_address, shop_time, phone, category_no, extra_json
+FROM v WHERE changed WINDOW w AS (PARTITION BY shop_id ORDER BY seq)
+"""
+
 # The index after copying the wide-column table into it: a shop's current cells replace its fields.
 CELLS_TO_INDEX_SQL = f"""
 WITH doc AS ({DOCUMENT_UPSERT_SQL}), cell AS (
@@ -155,6 +175,13 @@ def cells_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("shop_id", *SHOP_FIELDS)
 
 
+def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each shop's document has had; updates without a usable id go to a quarantine."""
+    accepted, rejected = split_updates(_docs(spark, data_dir), "shop_id")
+    _quarantine(rejected.select("seq", "shop_id"), work_dir(spark, "upsert-rejects"))
+    return versions(accepted, "shop_id", "seq", SHOP_FIELDS)
+
+
 def upsert_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates without a usable shop id, one per seq, quarantined to their own table."""
     _, rejected = split_updates(_docs(spark, data_dir), "shop_id")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from feedlane.functions.records import shop_attributes, shop_attributes_from_map, tracking_params
 from feedlane.operators import cells
-from feedlane.operators.documents import split_updates, upsert
+from feedlane.operators.documents import split_updates, upsert, versions
+from feedlane.plans.documents import SHOP_FIELDS
+from tests.conftest import data_dir
 
 CELLS = "row_key string, family string, qualifier string, value string, version bigint"
 DOCS = "seq bigint, shop_id string, name string, tags array<string>"
@@ -115,3 +117,9 @@ def test_tracking_params(spark):
     assert got[1] == ("web", 4, [])
     assert got[2] == (None, None, None)
     assert got[3] == ("限", None, None)
+
+
+def test_history_does_not_depend_on_chunks(spark):
+    updates = spark.read.parquet(f"{data_dir('odd')}/shop_docs.parquet").where("shop_id is not null")
+    small, large = (sorted(map(str, versions(updates, "shop_id", "seq", SHOP_FIELDS, chunk).collect())) for chunk in (7, 10**9))
+    assert small == large and len(small) > 20

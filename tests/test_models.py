@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import Vectors
 
 from feedlane.operators import models as mops
-from feedlane.plans import models, survey
+from feedlane.operators.clicks import click_totals
+from feedlane.plans import clicks, models, survey
 from feedlane.functions.scoring import SURVEY_FEATURES
 from tests.conftest import data_dir
 
@@ -175,3 +177,16 @@ def test_model_selection(spark):
     assert {r["train_rows"] + r["test_rows"] for r in rows} == {total} and len({r["test_rows"] for r in rows}) == 1
     assert [r["chosen"] for r in rows].index(True) == int(np.argmax([r["auc"] for r in rows]))
     assert min(r["auc"] for r in rows) >= 0.7 and max(r["auc"] for r in rows) >= 0.9
+
+
+def test_member_segments(spark):
+    rows = clicks.member_segments(spark, data_dir("sf0.001")).collect()
+    totals = click_totals(spark.read.parquet(f"{data_dir('sf0.001')}/click_messages.parquet"))
+    assert sorted(r["emid"] for r in rows) == sorted(r["emid"] for r in totals.collect())
+    logs = np.array([(np.log(r["messages"]), np.log(r["active_days"]), np.log1p(r["idle_days"])) for r in rows])
+    points = (logs - logs.mean(axis=0)) / np.where(logs.std(axis=0) > 0, logs.std(axis=0), 1)
+    segment = np.array([r["segment"] for r in rows])
+    cost = sum(((points[segment == s] - points[segment == s].mean(axis=0)) ** 2).sum() for s in range(3))
+    table = spark.createDataFrame([(Vectors.dense(p),) for p in points.tolist()], ["features"])
+    best = min(_cost(points, np.array(KMeans(k=3, maxIter=10, seed=s).fit(table).clusterCenters())) for s in range(5))
+    assert min(r["idle_days"] for r in rows) == 0 and cost <= 1.1 * best
