@@ -102,6 +102,29 @@ def keywords(tokens: DataFrame, key: str, most: int, frequent: float = 0.01) ->
     return weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(key, "rank", "word", "tf", "weight")
 
 
+def rising_words(counts: DataFrame, most: int) -> DataFrame:
+    """The ``most`` words whose use rises most on each day: ``day, rank, word, docs, total, rise``.
+
+    ``counts`` has ``day, word, docs``, once for each day and word, with the number of the day's
+    texts under the empty word. ``total`` adds the counts of that and all earlier days. ``rise`` is
+    the share of the day's texts with the word, minus that share among all earlier texts (0 if
+    there are none). Only rises above 0 are listed; equal ones rank by word in binary order.
+
+    A day's shares have the same two denominators, so rises are compared by their numerators,
+    which are whole numbers. The table of days has one row a day and is broadcast.
+    """
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = counts.where("word = ''").select("day", F.col("docs").alias("texts"))
+    days = days.withColumn("before", F.greatest(F.sum("texts").over(so_far), F.lit(1)))
+    words = counts.where("word <> ''").withColumn("total", F.sum("docs").over(Window.partitionBy("word").orderBy("day")))
+    whole = {c: F.col(c).cast("decimal(18,0)") for c in ("docs", "total", "texts", "before")}
+    gain = whole["docs"] * whole["before"] - (F.col("total") - F.col("docs")).cast("decimal(18,0)") * whole["texts"]
+    rise = F.col("docs") / F.col("texts") - (F.col("total") - F.col("docs")) / F.col("before")
+    risen = words.join(F.broadcast(days), "day").withColumns({"gain": gain, "rise": rise}).where("gain > 0")
+    best = Window.partitionBy("day").orderBy(F.desc("gain"), "word")
+    return risen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("day", "rank", "word", "docs", "total", "rise")
+
+
 def assemble(features: Sequence[str]) -> Column:
     """``array<double>`` of the feature columns, in order."""
     return F.array(*[F.col(c).cast("double") for c in features])

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlane.operators import features as ops
-from feedlane.sources.tables import read_table
+from feedlane.plans.clicks import FILES_PER_BATCH
+from feedlane.session import work_dir
+from feedlane.sources.tables import read_table, stream_table, table_path
+from feedlane.streaming.word_counts import read_word_counts, start_word_counts
 
 NUM_BUCKETS = 20
 
@@ -45,6 +48,29 @@ QUALIFY ROW_NUMBER() OVER w <= 5
 """
 
 
+# Each day's ten words whose share of the texts rises most over that of all earlier days.
+HOT_WORDS_SQL = f"""
+WITH texts AS (
+  SELECT CAST("crawledAt" AS DATE) AS day, tokens FROM ({TOKENIZE_SQL}) JOIN crawl_coupons USING (_id) WHERE tokens IS NOT NULL
+), days AS (
+  SELECT day, COUNT(*) AS texts,
+         greatest(SUM(COUNT(*)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS before
+  FROM texts GROUP BY day
+), words AS (
+  SELECT day, word, COUNT(*) AS docs FROM (SELECT day, UNNEST(list_distinct(tokens)) AS word FROM texts) WHERE word <> '' GROUP BY ALL
+), totals AS (
+  SELECT *, SUM(docs) OVER (PARTITION BY word ORDER BY day) AS total FROM words
+), risen AS (
+  SELECT *, docs * before - (total - docs) * texts AS gain FROM totals JOIN days USING (day)
+)
+SELECT day, CAST(ROW_NUMBER() OVER w AS INTEGER) AS rank, word, docs, CAST(total AS BIGINT) AS total,
+       docs / texts - (total - docs) / before AS rise
+FROM risen WHERE gain > 0
+WINDOW w AS (PARTITION BY day ORDER BY gain DESC, word)
+QUALIFY ROW_NUMBER() OVER w <= 10
+"""
+
+
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tokenized(read_table(spark, data_dir, "crawl_coupons"), "_id", "description")
 
@@ -80,3 +106,11 @@ def idf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most telling words of each coupon description."""
     return ops.keywords(_tokens(spark, data_dir), "_id", 5)
+
+
+def hot_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words whose use rises most each day, counted while the coupon texts stream in."""
+    work = work_dir(spark, "hot-words")
+    texts = stream_table(spark, table_path(data_dir, "crawl_coupons"), "crawl_coupons", FILES_PER_BATCH)
+    start_word_counts(texts, "description", "crawledAt", f"{work}/store", f"{work}/checkpoint").awaitTermination()
+    return ops.rising_words(read_word_counts(spark, f"{work}/store"), 10)
