@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 
 POSITION = ["topic", "partition", "offset"]
 TOPIC_PARTITION = ["topic", "partition"]
+#: Messages that one task compares with each other, about.
+MESSAGES_PER_TASK = 500_000
 
 
 def distinct_positions(messages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per log position (redelivered copies dropped), with ``columns`` kept.
 
     A redelivered message is an exact copy, so a batch uses a hash ``distinct`` over the
-    selected columns. A stream keys its de-duplication state on the position alone,
-    which keeps the state small.
+    selected columns. Its messages are dealt out by position first, to more tasks for a
+    longer log, so the memory of a task doesn't grow with the log. A stream keys its
+    de-duplication state on the position alone, which keeps the state small.
     """
     selected = messages.select(*POSITION, *columns)
-    return selected.dropDuplicates(POSITION) if messages.isStreaming else selected.distinct()
+    if messages.isStreaming:
+        return selected.dropDuplicates(POSITION)
+    parts = max(messages.sparkSession.sparkContext.defaultParallelism, -(-messages.count() // MESSAGES_PER_TASK))
+    return selected.repartition(parts, *POSITION).distinct()
 
 
 def batch_ledger(batch: DataFrame) -> DataFrame:

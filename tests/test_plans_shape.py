@@ -28,3 +28,14 @@ def test_start_positions_are_pushed_to_the_scan(spark, capsys):
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("GreaterThanOrEqual(offset," in line for line in pushed)
     assert "Join" not in plan
+
+
+def test_longer_logs_are_compared_in_more_tasks(spark, monkeypatch):
+    from feedlane.operators.offsets import subscribe
+
+    monkeypatch.setattr("feedlane.operators.offsets.MESSAGES_PER_TASK", 10)
+    # Made-up messages; the last 100 are redelivered.
+    log = spark.range(1000).selectExpr("id % 900 AS offset").selectExpr("concat('t', offset % 2) AS topic", "int(offset % 3) AS partition", "offset", "'k' AS key", "string(offset) AS value")
+    records = subscribe(log, ["t0", "t1"])
+    assert records.rdd.getNumPartitions() == 100
+    assert sorted(r["offset"] for r in records.collect()) == list(range(900))
