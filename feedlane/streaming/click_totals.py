@@ -81,8 +81,12 @@ def start_totals(
     """
     if messages is None:
         messages = stream_table(spark, paths.source, "click_messages", max_files_per_trigger)
-    read = decode_payloads(messages.select(*POSITION, "timestamp", "value")).dropDuplicates(POSITION)
-    read = read.select(*POSITION, "timestamp", "value", "reason", "emid", F.col("clik_count").cast("bigint").alias("amount"), F.lit(False).alias("seeded"))
+    kept = [*POSITION, "timestamp"] if paths.running else POSITION
+    read = decode_payloads(messages.select(*kept, "value"))
+    # Of a valid message, only what it says goes on, not its payload.
+    payload = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    read = read.select(*kept, payload, "reason", "emid", F.col("clik_count").cast("bigint").alias("amount"), F.lit(False).alias("seeded"))
+    read = read.dropDuplicates(POSITION)
     if paths.seed:
         seed = parse_seed(stream_table(spark, paths.seed, "click_seed")).withColumn("seeded", F.lit(True))
         read = read.unionByName(seed, allowMissingColumns=True)

@@ -104,3 +104,19 @@ def test_hours_do_not_depend_on_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert all(r[1] % 3600 == 0 for r in want)
+
+
+def test_plain_payloads_are_not_parsed(spark, monkeypatch):
+    """The usual payload is decoded without the JSON parser, and as the parser decodes it."""
+    from feedlane.functions import clicks
+
+    counts = ["5", "-0", "+000000009", "999999999", "2147483647", "2147483648", "1.0", "", " 1", "x"]
+    # Made-up payloads; a leading space sends the same payload to the parser.
+    payloads = [f'{{"emid":"{emid}","clikCount":"{count}"}}' for emid in ("E1", "", "é", "a b", r"aA") for count in counts]
+    df = spark.createDataFrame([(i, space + p) for i, p in enumerate(payloads) for space in ("", " ")], "id int, value string")
+    rows = clicks.decode_payloads(df).select("id", "emid", "clik_count", "reason")
+    assert rows.distinct().count() == len(payloads)
+
+    monkeypatch.setattr(clicks, "parse_list", lambda text: F.lit(None).cast("variant"))
+    usual = df.where("id = 0 and value not like ' %'")
+    assert clicks.decode_payloads(usual).select("emid", "clik_count", "reason").collect() == [("E1", 5, None)]
