@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from feedlane.llm.chat import escape, format_conversations, read_back, unescape
 from feedlane.llm.packing import pack
 from feedlane.llm.token_counts import count_tokens
-from feedlane.llm.token_pieces import Pieces
+from feedlane.llm.token_pieces import Pieces, Units
 from tests.llm.conftest import tokenizer
 
 
@@ -38,6 +38,20 @@ def test_pieces_keep_tokens_when_memory_is_full(name):
         assert [sum(v, []) for v in pieces.values(texts)] == ids_of(name, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_units_are_merged_once_and_keep_tokens(name):
+    with open(tokenizer(name), encoding="utf-8") as f:
+        units = Units(f.read(), limit=500)
+    signs = [f"a{c}b {c} {c}{c} x{c}" for c in map(chr, range(256))]
+    texts = [*signs, "it's 'S x'll'dd ''s", "e\u0301 İ ſ K", "<|endoftext|>x É", "<|startoftext|>", "12 3a4 _b-c__", ""]
+    want = ids_of(name, texts)
+    for _ in range(2):
+        assert [np.frombuffer(units([t])[0], "<u4").tolist() for t in texts] == want
+    units.merged.clear()
+    units([" word", " Word,", " WORD.", " (word)", " word's"])
+    assert set(units.merged) == ({"word", ",", ".", "(", ")", "'s"} if name.startswith("word") else set())
+
+
 def test_packing_places_each_id_once(documents, empty):
     rows = {r["doc_id"]: r["text"] for r in documents.collect()}
     ids = {k: [*v, 1] for k, v in zip(rows, ids_of("word_bpe_49k.json", rows.values()), strict=True)}
