@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
 
 import numpy as np
@@ -52,6 +53,21 @@ def test_units_are_merged_once_and_keep_tokens(name):
     assert set(units.merged) == ({"word", ",", ".", "(", ")", "'s"} if name.startswith("word") else set())
 
 
+def test_whole_texts_keep_tokens_when_cut_into_units():
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+        units = Units(f.read(), limit=50)
+    # Made-up texts: random signs with many apostrophes, and some signs outside Latin-1.
+    rng = random.Random(5)
+    signs = ["'"] * 12 + list("sstrevmlldab19 \n.,!</w>|") + [chr(i) for i in range(256)] + ["œ", "’", "\u0301", "字"]
+    texts = ["".join(rng.choice(signs if rng.random() < 0.2 else signs[:36]) for _ in range(rng.randint(0, 60))) for _ in range(2000)]
+    want = ids_of("word_bpe_49k.json", texts)
+    for i in range(0, 2000, 400):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in units(texts[i : i + 400])] == want[i : i + 400]
+    units.merged.clear()
+    units(["“Quoted” words, Words"])
+    assert set(units.merged) == {"words", ","}
+
+
 def test_packing_places_each_id_once(documents, empty):
     rows = {r["doc_id"]: r["text"] for r in documents.collect()}
     ids = {k: [*v, 1] for k, v in zip(rows, ids_of("word_bpe_49k.json", rows.values()), strict=True)}
